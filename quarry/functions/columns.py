@@ -101,9 +101,10 @@ def with_uuid(df: DataFrame, name: str = "uuid") -> DataFrame:
 
 
 def tokens(c, pattern: str = TOKEN_PATTERN) -> Column:
-    """Lower-cased word tokens of a text column, in order; null text gives ``[]``."""
-    return F.coalesce(F.regexp_extract_all(F.lower(_col(c)), F.lit(pattern), 0),
-                      F.array().cast("array<string>"))
+    """Word tokens of a text column in order, each lower-cased after it is cut out (so a
+    letter whose lower-case form is not a letter cannot split a token); null gives ``[]``."""
+    found = F.regexp_extract_all(_col(c), F.lit(pattern), 0)
+    return F.coalesce(F.transform(found, lambda t: F.lower(t)), F.array().cast("array<string>"))
 
 
 def whitespace_words(c) -> Column:
