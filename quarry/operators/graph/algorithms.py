@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.graph.iterate import NoConvergence, materialize, truncate
+from quarry.operators.graph.iterate import NoConvergence, RoundState, materialize, truncate
 from quarry.operators.graph.model import Graph
 
 
@@ -130,6 +130,7 @@ def connected_components(g: Graph, max_iter: int = 200) -> DataFrame:
     edges = _simple_pairs(g).select(F.col("v").alias("a"), F.col("u").alias("b"))  # a > b
     edges = materialize(edges)
     last = None
+    state = RoundState(every=1)
     for i in range(1, max_iter + 1):
         # large star: each vertex links its larger neighbours to its smallest neighbour (or self)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -142,15 +143,17 @@ def connected_components(g: Graph, max_iter: int = 200) -> DataFrame:
         small = (large.join(m2, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(m2.select("a", F.col("m").alias("b")))
                  .where(F.col("a") != F.col("b")).distinct())
-        edges = truncate(small, i, every=1)
+        edges = state.step(small, i)
         sig = edges.agg(F.count(F.lit(1)).alias("n"),
                         F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
-        state = (sig["n"], sig["h"])
-        if state == last:
+        signature = (sig["n"], sig["h"])
+        if signature == last:
             break
-        last = state
+        last = signature
     else:
         raise NoConvergence(f"connected components did not converge in {max_iter} rounds")
+    edges = materialize(edges)
+    state.release()
     center = edges.groupBy("a").agg(F.min("b").alias("c"))
     return (_ids(g).join(center, F.col("id") == F.col("a"), "left")
             .select("id", F.coalesce(F.least("c", "id"), F.col("id")).alias("component")))
@@ -248,6 +251,7 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float | None = 0.01, max_iter:
     weights = trans.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("weight"))
     ranks = ids.select("id", F.lit(1.0).alias("rank"))
     n_rounds = rounds if rounds is not None else max_iter
+    state = RoundState(every=3)
     for i in range(1, n_rounds + 1):
         contrib = (trans.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("s")))
@@ -255,7 +259,7 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float | None = 0.01, max_iter:
                .select("id", (reset + (1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"),
                        F.abs(reset + (1.0 - reset) * F.coalesce("s", F.lit(0.0)) - F.col("rank"))
                        .alias("delta")))
-        nxt = truncate(nxt, i, every=1 if rounds is None else 3)
+        nxt = state.step(nxt, i)
         ranks = nxt.select("id", "rank")
         if rounds is None:
             delta = nxt.agg(F.max("delta")).first()[0]
@@ -264,6 +268,8 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float | None = 0.01, max_iter:
     else:
         if rounds is None:
             raise NoConvergence(f"pagerank did not converge in {max_iter} rounds")
+    ranks = materialize(ranks)
+    state.release()
     total = ranks.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()
     scale = (total["n"] / total["t"]) if total["t"] else 1.0
     return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank")), weights
@@ -376,6 +382,7 @@ def label_propagation(g: Graph, max_iter: int = 5, weight: str | None = None) ->
              .groupBy("src", "dst").agg(F.sum("w").alias("w")))
     links = materialize(links)
     labels = _ids(g).select("id", F.col("id").alias("label"))
+    state = RoundState(every=3)
     for i in range(1, max_iter + 1):
         votes = (links.join(labels.withColumnRenamed("id", "dst"), "dst")
                  .groupBy(F.col("src").alias("id"), "label").agg(F.sum("w").alias("w")))
@@ -383,5 +390,8 @@ def label_propagation(g: Graph, max_iter: int = 5, weight: str | None = None) ->
             F.min_by("label", F.struct((-F.col("w")).alias("nw"), F.col("label"))).alias("best"))
         labels = (labels.join(best, "id", "left")
                   .select("id", F.coalesce("best", "label").alias("label")))
-        labels = truncate(labels, i, every=1)
+        labels = state.step(labels, i)
+        labels.count()
+    labels = materialize(labels)
+    state.release()
     return labels

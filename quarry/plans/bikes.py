@@ -47,10 +47,14 @@ DEFAULT_STATION = "Harbor Transit Center"
 # -- valid trips ------------------------------------------------------------------------------
 
 def parsed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct trip_id with its dates parsed (null when unparsable)."""
+    """Every distinct trip_id with its dates parsed (null when unparsable).
+
+    Rows sharing a trip_id are exact copies, so a plain ``distinct`` of the typed row removes
+    them: a hash aggregate with map-side combining, cheaper than keeping the first row per id.
+    """
     use_utc(spark)
     raw = load_table(spark, data_dir, "bike_trips")
-    return T.parse_trips(raw).dropDuplicates(["trip_id"])
+    return T.parse_trips(raw).distinct()
 
 
 def _valid(parsed: DataFrame) -> DataFrame:
