@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.pairs import count_ordered_pairs
+from quarry.operators.pairs import count_ordered_pairs, ordered_pair_counts
 
 
 def parse_trips(raw: DataFrame, fmt: str = "M/d/yyyy H:mm") -> DataFrame:
@@ -36,22 +36,28 @@ def round_trips(trips: DataFrame, k: int | None = 10) -> DataFrame:
     e2 = b->a with ``e.end_ts < e2.start_ts`` on the same calendar day of ``e.end_ts`` and
     ``e2.start_ts``. Top ``k`` by count, ties by names ascending (all rows when ``k`` is None).
 
-    Counted with :func:`count_ordered_pairs` keyed by (a, b, day), so no pair is materialised.
-    A loop trip a->a that ends before it starts would pair with itself; such self-pairs are
+    One pass over the trips: each trip becomes a first-side event (a, b, day of its end, end
+    time) and a second-side event keyed by its reversed pair (day of its start, start time);
+    events collapse to per-minute counts and :func:`ordered_pair_counts` counts pairs per
+    (a, b, day) without materialising them. A loop trip a->a that ends before it starts on
+    the same day would pair with itself; those self-pairs are counted in the same pass and
     subtracted.
     """
-    outbound = trips.select(F.col("src").alias("a"), F.col("dst").alias("b"),
-                            F.to_date("end_ts").alias("day"), "end_ts")
-    back = trips.select(F.col("dst").alias("a"), F.col("src").alias("b"),
-                        F.to_date("start_ts").alias("day"), "start_ts")
-    pairs = count_ordered_pairs(outbound, back, ["a", "b", "day"], "end_ts", "start_ts",
-                                strict=True, name="n")
-    self_pairs = (trips.where((F.col("src") == F.col("dst")) & (F.col("end_ts") < F.col("start_ts"))
-                              & (F.to_date("end_ts") == F.to_date("start_ts")))
-                  .groupBy(F.col("src").alias("a"), F.col("dst").alias("b"))
-                  .agg(F.count(F.lit(1)).alias("self")))
+    self_pair = ((F.col("src") == F.col("dst")) & (F.col("end_ts") < F.col("start_ts"))
+                 & (F.to_date("end_ts") == F.to_date("start_ts"))).cast("int")
+    ev = trips.select(F.explode(F.array(
+        F.struct(F.col("src").alias("a"), F.col("dst").alias("b"), F.to_date("end_ts").alias("day"),
+                 F.col("end_ts").alias("t"), F.lit(0).alias("side"), self_pair.alias("self")),
+        F.struct(F.col("dst").alias("a"), F.col("src").alias("b"), F.to_date("start_ts").alias("day"),
+                 F.col("start_ts").alias("t"), F.lit(1).alias("side"), F.lit(0).alias("self")),
+    )).alias("e")).select("e.*")
+    per_minute = ev.groupBy("a", "b", "day", "t", "side").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("self").alias("self"))
+    pairs = ordered_pair_counts(per_minute, ["a", "b", "day"], "t", "side", strict=True,
+                                weight="n", name="n")
+    selfs = per_minute.where(F.col("self") > 0).groupBy("a", "b").agg(F.sum("self").alias("self"))
     per_pair = pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
-    counted = (per_pair.join(self_pairs, ["a", "b"], "left")
+    counted = (per_pair.join(selfs, ["a", "b"], "left")
                .select(F.col("a").alias("start_station"), F.col("b").alias("end_station"),
                        (F.col("n") - F.coalesce(F.col("self"), F.lit(0))).cast("bigint")
                        .alias("count"))
