@@ -80,17 +80,20 @@ def train_word_vectors(sentences: DataFrame, column: str = "tokens", size: int =
 def stand_in_vectors(counts: DataFrame, embeddings: DataFrame, vec_col: str = "embedding",
                      id_col: str = "vec_id") -> DataFrame:
     """Pair tokens (ordered by count descending, then token) with embedding rows (ordered by
-    id): the n-th token gets the n-th embedding, as doubles. Unpaired tokens get none."""
+    id): the n-th token gets the n-th embedding, as doubles. Unpaired tokens, and tokens paired
+    with a missing embedding, get none."""
     t = global_rank(counts, [F.col("count").desc(), F.col("token").asc()], "__r")
     e = global_rank(embeddings.select(id_col, vec_col), [F.col(id_col).asc()], "__r")
-    return t.join(e, "__r").select(F.col("token").alias("word"),
-                                   F.transform(vec_col, lambda x: x.cast("double")).alias("vector"))
+    return (t.join(e, "__r").where(F.col(vec_col).isNotNull())
+            .select(F.col("token").alias("word"),
+                    F.transform(vec_col, lambda x: x.cast("double")).alias("vector")))
 
 
 def lookup_vectors(vectors: DataFrame, words: Sequence[str]) -> dict[str, np.ndarray]:
     """The vectors of a few given words (bounded by the list), as numpy arrays."""
     rows = vectors.where(F.col("word").isin(list(words))).collect()
-    return {r["word"]: np.asarray(r["vector"], dtype=np.float64) for r in rows}
+    return {r["word"]: np.asarray(r["vector"], dtype=np.float64) for r in rows
+            if r["vector"] is not None and all(x is not None for x in r["vector"])}
 
 
 def _cosine_expr(target: np.ndarray):
@@ -128,6 +131,8 @@ def top_similar(vectors: DataFrame, targets: Mapping[str, np.ndarray], k: int,
     tnorm = np.linalg.norm(mat, axis=1)
     skip = {n: set((exclude or {}).get(n, ())) for n in names}
     src = vectors.where(F.col("word").rlike(word_pattern)) if word_pattern else vectors
+    # Only vectors of the targets' dimension without missing components can be compared.
+    src = src.where((F.size("vector") == mat.shape[1]) & F.forall("vector", lambda x: x.isNotNull()))
 
     def local_top(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -22,6 +22,7 @@ from quarry.operators.graph import (
     Graph,
     cast_like,
     clustering_coefficients,
+    connected_components,
     degrees,
     graph_roundtrip,
     label_propagation,
@@ -301,3 +302,10 @@ def station_graph_remove_pairs(spark: SparkSession, data_dir: str,
     g = trip_graph(spark, data_dir)
     p = spark.createDataFrame(list(pairs), "src string, dst string")
     return remove_edges(g, p, directed=directed).edges.select("trip_id", "src", "dst")
+
+
+def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the station graph, ignoring trip direction: each station with
+    the smallest name (binary order) of the stations it is linked to by any chain of trips."""
+    cc = connected_components(trip_graph(spark, data_dir))
+    return cc.select(F.col("id").alias("station"), "component")

@@ -190,3 +190,10 @@ SELECT trip_id, src, dst FROM valid_trips
 WHERE NOT ((src = 'Harbor Transit Center' AND dst = 'Mill Park')
         OR (src = 'Mill Park' AND dst = 'Harbor Transit Center'))
 """
+
+STATION_COMPONENTS = f"""
+WITH RECURSIVE {_VALID},
+e AS (SELECT src AS x, dst AS y FROM valid_trips UNION SELECT dst, src FROM valid_trips),
+reach(x, y) AS (SELECT station, station FROM verts UNION SELECT r.x, e.y FROM reach r JOIN e ON e.x = r.y)
+SELECT x AS station, min(y) AS component FROM reach GROUP BY x
+"""

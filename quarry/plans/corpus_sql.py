@@ -36,7 +36,7 @@ c AS (SELECT token, count(*) AS n FROM toks GROUP BY token),
 tr AS (SELECT token, row_number() OVER (ORDER BY n DESC, token) AS r FROM c),
 er AS (SELECT embedding, row_number() OVER (ORDER BY vec_id) AS r FROM embeddings),
 vecs AS (SELECT tr.token AS word, CAST(er.embedding AS DOUBLE[]) AS vector
-         FROM tr JOIN er USING (r))"""
+         FROM tr JOIN er USING (r) WHERE er.embedding IS NOT NULL)"""
 
 
 def _cos(a: str, b: str) -> str:

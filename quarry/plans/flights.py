@@ -18,12 +18,14 @@ from quarry.operators.graph import (
     Graph,
     all_pairs_paths,
     connected_components,
+    degrees,
     detach_delete,
     pagerank,
     set_properties,
     strongly_connected_components,
     vertex_ids_with,
 )
+from quarry.operators.graph import reciprocal_pairs
 from quarry.operators.relational import anti_join, not_exists, rows_with_max
 from quarry.session import scratch_path, use_utc
 from quarry.sources import jdbc
@@ -420,3 +422,17 @@ def flight_graph_store_load(spark: SparkSession, data_dir: str, store_dir: str |
     return (v.groupBy("label").agg(F.count(F.lit(1)).alias("count")).select(F.lit("vertex").alias("kind"), "label", "count")
             .unionByName(e.groupBy("label").agg(F.count(F.lit(1)).alias("count"))
                          .select(F.lit("edge").alias("kind"), "label", "count")))
+
+
+def airport_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights arriving at, leaving and touching every airport (any status), zeros included."""
+    d = degrees(_airport_graph(spark, data_dir))
+    return d.select(F.col("id").alias("airport"), F.col("in_degree").alias("arrivals"),
+                    F.col("out_degree").alias("departures"), F.col("degree").alias("flights"))
+
+
+def reciprocal_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport pairs flown in both directions, with the number of flights each way."""
+    pairs = reciprocal_pairs(_airport_graph(spark, data_dir).edges)
+    return pairs.select(F.col("a").alias("airport_a"), F.col("b").alias("airport_b"),
+                        F.col("trips_ab").alias("flights_ab"), F.col("trips_ba").alias("flights_ba"))

@@ -217,3 +217,19 @@ SELECT b.src, b.dst, b.hops::INTEGER AS hops, min(w.path) AS path
 FROM best b JOIN walk w ON w.src = b.src AND w.dst = b.dst AND w.hops = b.hops
 GROUP BY b.src, b.dst, b.hops
 """
+
+AIRPORT_DEGREES = f"""
+WITH {_AIRPORT_GRAPH},
+o AS (SELECT departure_airport AS id, count(*) AS n FROM flights GROUP BY 1),
+i AS (SELECT arrival_airport AS id, count(*) AS n FROM flights GROUP BY 1)
+SELECT v.id AS airport, coalesce(i.n, 0)::BIGINT AS arrivals, coalesce(o.n, 0)::BIGINT AS departures,
+       (coalesce(i.n, 0) + coalesce(o.n, 0))::BIGINT AS flights
+FROM v LEFT JOIN i USING (id) LEFT JOIN o USING (id)
+"""
+
+RECIPROCAL_ROUTES = """
+WITH c AS (SELECT departure_airport AS a, arrival_airport AS b, count(*) AS n FROM flights
+           WHERE departure_airport <> arrival_airport GROUP BY ALL)
+SELECT x.a AS airport_a, x.b AS airport_b, x.n::BIGINT AS flights_ab, y.n::BIGINT AS flights_ba
+FROM c x JOIN c y ON x.a = y.b AND x.b = y.a
+"""
