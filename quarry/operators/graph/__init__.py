@@ -2,6 +2,7 @@
 
 from quarry.operators.graph.algorithms import (
     all_pairs_paths,
+    bfs_paths,
     clustering_coefficients,
     connected_components,
     degrees,
@@ -43,7 +44,7 @@ from quarry.operators.graph.patterns import (
 )
 
 __all__ = [
-    "Graph", "add_edges", "all_pairs_paths", "build_graph", "cast_like", "clustering_coefficients",
+    "Graph", "add_edges", "all_pairs_paths", "bfs_paths", "build_graph", "cast_like", "clustering_coefficients",
     "collapse_edges", "connected_components", "degrees", "detach_delete", "edge_label_counts",
     "filter_graph", "find_pattern", "graph_from_edges", "graph_roundtrip", "graph_size",
     "label_propagation", "landmark_distances", "mutual_friends", "neighbors", "pagerank",

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from quarry.operators.graph.iterate import NoConvergence, RoundState, materialize, truncate
 from quarry.operators.graph.model import Graph
@@ -235,13 +236,15 @@ def strongly_connected_components(g: Graph, max_iter: int = 1000) -> DataFrame:
 # -- ranking ----------------------------------------------------------------------------------
 
 def pagerank(g: Graph, reset: float = 0.15, tol: float | None = 0.01, max_iter: int = 100,
-             rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
+             rounds: int | None = None, source=None) -> tuple[DataFrame, DataFrame]:
     """PageRank of a multigraph (parallel edges counted) and the edge weights ``1 / out(src)``.
 
     Each round sets ``r(v) = reset + (1 - reset) * sum over edges u->v of r(u) / out(u)`` from
     the previous ranks, starting at 1.0; rank of vertices without out-edges is not passed on.
     With ``rounds`` exactly that many rounds run; otherwise it runs until no rank moves by more
-    than ``tol``. Ranks are finally scaled to sum to the number of vertices.
+    than ``tol``. Ranks are finally scaled to sum to the number of vertices. With ``source``
+    the walk restarts only at that vertex (personalised PageRank: ``reset`` goes to the source,
+    ranks start at 1 on the source and 0 elsewhere, and final ranks sum to 1).
     Returns ``(ranks(id, rank), weights(src, dst, weight))``.
     """
     ids = materialize(_ids(g))
@@ -249,16 +252,20 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float | None = 0.01, max_iter:
     out = pair.groupBy("src").agg(F.sum("n").alias("out"))
     trans = materialize(pair.join(out, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("p")))
     weights = trans.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("weight"))
-    ranks = ids.select("id", F.lit(1.0).alias("rank"))
+    if source is None:
+        teleport = F.lit(reset)
+        ranks = ids.select("id", F.lit(1.0).alias("rank"))
+    else:
+        teleport = F.when(F.col("id") == F.lit(source), F.lit(reset)).otherwise(F.lit(0.0))
+        ranks = ids.select("id", F.when(F.col("id") == F.lit(source), 1.0).otherwise(0.0).alias("rank"))
     n_rounds = rounds if rounds is not None else max_iter
     state = RoundState(every=3)
     for i in range(1, n_rounds + 1):
         contrib = (trans.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("s")))
+        new_rank = teleport + (1.0 - reset) * F.coalesce("s", F.lit(0.0))
         nxt = (ranks.join(contrib, "id", "left")
-               .select("id", (reset + (1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"),
-                       F.abs(reset + (1.0 - reset) * F.coalesce("s", F.lit(0.0)) - F.col("rank"))
-                       .alias("delta")))
+               .select("id", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")))
         nxt = state.step(nxt, i)
         ranks = nxt.select("id", "rank")
         if rounds is None:
@@ -271,7 +278,8 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float | None = 0.01, max_iter:
     ranks = materialize(ranks)
     state.release()
     total = ranks.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()
-    scale = (total["n"] / total["t"]) if total["t"] else 1.0
+    target_sum = total["n"] if source is None else 1.0
+    scale = (target_sum / total["t"]) if total["t"] else 1.0
     return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank")), weights
 
 
@@ -284,20 +292,24 @@ def _distinct_edges(g: Graph, drop_loops: bool = True) -> DataFrame:
     return e.distinct()
 
 
-def shortest_paths_between(g: Graph, source, target, max_len: int = 10) -> DataFrame:
-    """Every fewest-hop directed path from ``source`` to ``target`` (loops ignored), as
-    ``(path array, hops)``; nothing when unreachable within ``max_len``.
+def bfs_paths(g: Graph, from_pred, to_pred, max_len: int = 10) -> DataFrame:
+    """Every fewest-hop directed path (loops ignored, vertices not revisited) from a vertex
+    matching ``from_pred`` to a vertex matching ``to_pred``, as ``(path array, hops)``; nothing
+    when none is reachable within ``max_len``. Vertices matching both give one-vertex paths.
 
-    A breadth-first search finds the distance D; the layers of vertices that lie on some
-    shortest path are then found backwards from the target, and paths are extended forward only
-    through those layers, so no dead-end path is ever built.
+    A breadth-first search from all sources finds the first level D holding a target; the
+    layers of vertices on some such path are found backwards from the targets, and paths are
+    extended forward only through those layers, so no dead-end path is ever built.
     """
     spark = g.edges.sparkSession
-    if source == target:
-        return spark.createDataFrame([([source], 0)], "path array<string>, hops int")
+    sources = materialize(g.vertices.where(from_pred).select("id").distinct())
+    targets = materialize(g.vertices.where(to_pred).select("id").distinct())
+    both = sources.join(targets, "id", "left_semi")
+    if not both.isEmpty():
+        return both.select(F.array("id").alias("path"), F.lit(0).alias("hops"))
     e = materialize(_distinct_edges(g))
-    layers = [spark.createDataFrame([(source,)], "id string")]
-    visited = layers[0]
+    layers = [sources]
+    visited = sources
     found = None
     for h in range(1, max_len + 1):
         nxt = (layers[-1].join(e.withColumnRenamed("src", "id"), "id")
@@ -307,16 +319,17 @@ def shortest_paths_between(g: Graph, source, target, max_len: int = 10) -> DataF
             break
         layers.append(nxt)
         visited = materialize(visited.unionByName(nxt))
-        if not nxt.where(F.col("id") == F.lit(target)).isEmpty():
+        if not nxt.join(targets, "id", "left_semi").isEmpty():
             found = h
             break
     if found is None:
-        return spark.createDataFrame([], "path array<string>, hops int")
+        return spark.createDataFrame([], StructType([StructField("path", ArrayType(g.vertices.schema["id"].dataType)),
+                                                     StructField("hops", IntegerType())]))
     on_path = [None] * (found + 1)
-    on_path[found] = layers[found].where(F.col("id") == F.lit(target))
+    on_path[found] = layers[found].join(targets, "id", "left_semi")
     for i in range(found - 1, -1, -1):
         step = e.join(on_path[i + 1].withColumnRenamed("id", "dst"), "dst", "left_semi")
-        on_path[i] = layers[i].join(step.withColumnRenamed("src", "id"), "id", "left_semi")
+        on_path[i] = materialize(layers[i].join(step.withColumnRenamed("src", "id"), "id", "left_semi"))
     paths = on_path[0].select(F.array("id").alias("path"), F.col("id").alias("last"))
     for i in range(1, found + 1):
         step = e.join(on_path[i].withColumnRenamed("id", "dst"), "dst", "left_semi")
@@ -326,6 +339,16 @@ def shortest_paths_between(g: Graph, source, target, max_len: int = 10) -> DataF
     return paths.select("path", F.lit(found).alias("hops"))
 
 
+def shortest_paths_between(g: Graph, source, target, max_len: int = 10) -> DataFrame:
+    """Every fewest-hop directed path from ``source`` to ``target`` (loops ignored), as
+    ``(path array, hops)``; nothing when unreachable within ``max_len``; ``[source]`` with 0
+    hops when the two are the same."""
+    spark = g.edges.sparkSession
+    if source == target:
+        return spark.createDataFrame([([source], 0)], "path array<string>, hops int")
+    return bfs_paths(g, F.col("id") == F.lit(source), F.col("id") == F.lit(target), max_len)
+
+
 def landmark_distances(g: Graph, landmarks: Sequence, max_iter: int = 10_000) -> DataFrame:
     """Hops from every vertex to each landmark along edge direction, ``(id, landmark, hops)``.
     A multi-source breadth-first search over reversed edges; unreachable pairs are omitted and

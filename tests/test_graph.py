@@ -258,3 +258,30 @@ def test_airport_pagerank_converges_near_fixed_point(spark, sf_small):
     got = {x["airport"]: x["rank"] for x in flights.airport_pagerank(spark, sf_small).collect()}
     for i in ids:
         assert got[i] == pytest.approx(r[i] * len(ids) / total, rel=0.1)
+
+
+def test_personalised_pagerank_sums_to_one_and_favours_source(spark):
+    ids, edges = random_graph(12, n=8, m=20)
+    src = "v00"
+    out = collections.Counter(a for a, _ in edges)
+    r = {i: (1.0 if i == src else 0.0) for i in ids}
+    for _ in range(10):
+        s = collections.defaultdict(float)
+        for a, b in edges:
+            s[b] += r[a] / out[a]
+        r = {i: (0.15 if i == src else 0.0) + 0.85 * s[i] for i in ids}
+    total = sum(r.values())
+    ranks, _ = pagerank(make_graph(spark, ids, edges), rounds=10, source=src)
+    got = {x["id"]: x["rank"] for x in ranks.collect()}
+    assert got == pytest.approx({i: v / total for i, v in r.items()}, rel=1e-9)
+
+
+def test_bfs_between_vertex_sets(spark):
+    edges = [("a", "b"), ("b", "c"), ("x", "c"), ("c", "d"), ("y", "d")]
+    v = spark.createDataFrame([(i, i in "axy") for i in "abcdxy"], "id string, start boolean")
+    g = Graph(v, spark.createDataFrame(edges, "src string, dst string"))
+    from quarry.operators.graph import bfs_paths
+    got = sorted(tuple(r["path"]) for r in bfs_paths(g, F.col("start"), F.col("id") == "d").collect())
+    assert got == [("y", "d")]
+    got = sorted(tuple(r["path"]) for r in bfs_paths(g, F.col("id").isin("a", "x"), F.col("id") == "d").collect())
+    assert got == [("x", "c", "d")]
