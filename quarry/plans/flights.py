@@ -253,17 +253,22 @@ def top_flights_by_passengers(spark: SparkSession, data_dir: str, k: int = 10) -
 def co_passengers(spark: SparkSession, data_dir: str, passenger_id: str = DEFAULT_PASSENGER) -> DataFrame:
     """Everyone who shared a flight with a passenger (ticket -> flight <- other ticket).
 
-    The start tickets' flights are found first, so only those flights' passenger lists are
-    read. A ticket qualifies when some *other* start ticket boards the same flight, so with two
-    start tickets on one flight both appear.
+    Work starts from the passenger's few tickets: their existing flights are found first, and
+    only boarding passes of those flights are read further, so the large tables are scanned
+    against small, broadcastable key sets instead of being shuffled. A ticket qualifies when
+    some *other* start ticket boards the same flight, so with two start tickets on one flight
+    both appear.
     """
     tickets = _t(spark, data_dir, "tickets")
+    bp = _t(spark, data_dir, "boarding_passes").select("ticket_no", "flight_id")
+    flights = _t(spark, data_dir, "flights").select("flight_id")
     start = tickets.where(F.col("passenger_id") == passenger_id).select("ticket_no")
-    b = boarded(spark, data_dir).select("ticket_no", "flight_id")
-    start_legs = (b.join(start, "ticket_no", "left_semi").groupBy("flight_id")
+    start_legs = (bp.join(start, "ticket_no", "left_semi").distinct()
+                  .join(flights, "flight_id", "left_semi")
+                  .groupBy("flight_id")
                   .agg(F.count(F.lit(1)).alias("n_start"), F.min("ticket_no").alias("only_start")))
-    others = b.join(start_legs, "flight_id")
-    keep = others.where((F.col("n_start") >= 2) | (F.col("ticket_no") != F.col("only_start")))
+    on_those = bp.join(start_legs, "flight_id").distinct()
+    keep = on_those.where((F.col("n_start") >= 2) | (F.col("ticket_no") != F.col("only_start")))
     return (keep.join(tickets.select("ticket_no", "passenger_name"), "ticket_no")
             .select("flight_id", "ticket_no", "passenger_name"))
 
