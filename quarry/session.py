@@ -38,6 +38,8 @@ def build_session(app_name: str = "quarry", master: str | None = None,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
+        # Remove the reliable checkpoint files of iterative jobs once their state is unused.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     conf.update(extra or {})
     for key, value in conf.items():
