@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.pairs import count_ordered_pairs, ordered_pair_counts
 
 
 def parse_trips(raw: DataFrame, fmt: str = "M/d/yyyy H:mm") -> DataFrame:
@@ -38,10 +37,10 @@ def round_trips(trips: DataFrame, k: int | None = 10) -> DataFrame:
 
     One pass over the trips: each trip becomes a first-side event (a, b, day of its end, end
     time) and a second-side event keyed by its reversed pair (day of its start, start time);
-    events collapse to per-minute counts and :func:`ordered_pair_counts` counts pairs per
-    (a, b, day) without materialising them. A loop trip a->a that ends before it starts on
-    the same day would pair with itself; those self-pairs are counted in the same pass and
-    subtracted.
+    events collapse to per-minute counts and a running count of outbound trips per
+    (a, b, day) in time order gives the pairs without materialising them. A loop trip a->a
+    that ends before it starts on the same day would pair with itself; those self-pairs are
+    subtracted in the same aggregation.
     """
     self_pair = ((F.col("src") == F.col("dst")) & (F.col("end_ts") < F.col("start_ts"))
                  & (F.to_date("end_ts") == F.to_date("start_ts"))).cast("int")
@@ -53,14 +52,16 @@ def round_trips(trips: DataFrame, k: int | None = 10) -> DataFrame:
     )).alias("e")).select("e.*")
     per_minute = ev.groupBy("a", "b", "day", "t", "side").agg(
         F.count(F.lit(1)).alias("n"), F.sum("self").alias("self"))
-    pairs = ordered_pair_counts(per_minute, ["a", "b", "day"], "t", "side", strict=True,
-                                weight="n", name="n")
-    selfs = per_minute.where(F.col("self") > 0).groupBy("a", "b").agg(F.sum("self").alias("self"))
-    per_pair = pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
-    counted = (per_pair.join(selfs, ["a", "b"], "left")
-               .select(F.col("a").alias("start_station"), F.col("b").alias("end_station"),
-                       (F.col("n") - F.coalesce(F.col("self"), F.lit(0))).cast("bigint")
-                       .alias("count"))
+    # A return must start strictly after the outbound trip ends, so at equal minutes returns
+    # sort before arrivals and do not count them.
+    w = (Window.partitionBy("a", "b", "day")
+         .orderBy("t", F.when(F.col("side") == 0, F.lit(1)).otherwise(F.lit(0)))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.sum(F.when(F.col("side") == 0, F.col("n")).otherwise(F.lit(0))).over(w)
+    rows = per_minute.withColumn("__before", before).where((F.col("side") == 1) | (F.col("self") > 0))
+    contrib = F.when(F.col("side") == 1, F.col("n") * F.col("__before")).otherwise(-F.col("self"))
+    counted = (rows.groupBy(F.col("a").alias("start_station"), F.col("b").alias("end_station"))
+               .agg(F.sum(contrib).cast("bigint").alias("count"))
                .where(F.col("count") > 0))
     if k is None:
         return counted
@@ -127,30 +128,40 @@ def relay_chains(trips: DataFrame) -> DataFrame:
     ``e1.end_ts <= e2.start_ts`` and the same calendar day of ``e1.end_ts`` and
     ``e2.start_ts``.
 
-    Counted per (bike, day, b, a) with :func:`count_ordered_pairs`; departures are repeated
-    once per arrival origin a seen in their (bike, day, b) group, so the work per group is
-    bounded by stations x minutes, never by trips squared.
+    One pass over the trips. Each trip is an arrival at its dst (from a, at its end) and a
+    departure from its src (to c, at its start), both keyed by (bike, day, station b);
+    events collapse to per-minute counts. A window over (bike, day, b) gathers the set of
+    origins a (at most one entry per station), each departure is repeated once per origin,
+    and a running count of arrivals per (bike, day, b, a) in time order gives the pairs; the
+    work per key is bounded by stations x minutes, never by trips squared. A loop trip that
+    ends before it starts on one day would pair with itself; it is subtracted in the same
+    aggregation.
     """
-    arrive = trips.select("bike_no", F.to_date("end_ts").alias("day"), F.col("dst").alias("b"),
-                          F.col("src").alias("a"), "end_ts")
-    leave = trips.select("bike_no", F.to_date("start_ts").alias("day"), F.col("src").alias("b"),
-                         F.col("dst").alias("c"), "start_ts")
-    origins = arrive.select("bike_no", "day", "b", "a").distinct()
-    leave_per_origin = leave.join(origins, ["bike_no", "day", "b"])
-    pairs = count_ordered_pairs(arrive, leave_per_origin, ["bike_no", "day", "b", "a"],
-                                "end_ts", "start_ts", strict=False, second_extra=["c"],
-                                name="n")
-    per_triple = pairs.groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
-    self_pairs = (trips.where((F.col("src") == F.col("dst"))
-                              & (F.col("end_ts") <= F.col("start_ts"))
-                              & (F.to_date("end_ts") == F.to_date("start_ts")))
-                  .groupBy(F.col("src").alias("a"), F.col("src").alias("b"),
-                           F.col("src").alias("c"))
-                  .agg(F.count(F.lit(1)).alias("self")))
-    return (per_triple.join(self_pairs, ["a", "b", "c"], "left")
-            .select("a", "b", "c",
-                    (F.col("n") - F.coalesce(F.col("self"), F.lit(0))).cast("bigint")
-                    .alias("chains"))
+    self_pair = ((F.col("src") == F.col("dst")) & (F.col("end_ts") <= F.col("start_ts"))
+                 & (F.to_date("end_ts") == F.to_date("start_ts"))).cast("int")
+    none = F.lit(None).cast("string")
+    ev = trips.select(F.explode(F.array(
+        F.struct("bike_no", F.to_date("end_ts").alias("day"), F.col("dst").alias("b"),
+                 F.col("src").alias("a"), none.alias("c"), F.col("end_ts").alias("t"),
+                 F.lit(0).alias("side"), self_pair.alias("self")),
+        F.struct("bike_no", F.to_date("start_ts").alias("day"), F.col("src").alias("b"),
+                 none.alias("a"), F.col("dst").alias("c"), F.col("start_ts").alias("t"),
+                 F.lit(1).alias("side"), F.lit(0).alias("self")),
+    )).alias("e")).select("e.*").where(F.col("t").isNotNull())
+    group = ["bike_no", "day", "b"]
+    per_minute = ev.groupBy(*group, "a", "c", "t", "side").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("self").alias("self"))
+    with_origins = per_minute.withColumn("__origins", F.collect_set("a").over(Window.partitionBy(*group)))
+    spread = with_origins.withColumn("a", F.explode(
+        F.when(F.col("side") == 1, F.col("__origins")).otherwise(F.array("a")))).drop("__origins")
+    # Arrivals sort before departures at the same minute, since e1.end_ts <= e2.start_ts.
+    w = (Window.partitionBy(*group, "a").orderBy("t", "side")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = F.sum(F.when(F.col("side") == 0, F.col("n")).otherwise(F.lit(0))).over(w)
+    counted = spread.withColumn("__before", before).where((F.col("side") == 1) | (F.col("self") > 0))
+    contrib = F.when(F.col("side") == 1, F.col("n") * F.col("__before")).otherwise(-F.col("self"))
+    c = F.when(F.col("side") == 1, F.col("c")).otherwise(F.col("b"))
+    return (counted.groupBy("a", "b", c.alias("c")).agg(F.sum(contrib).cast("bigint").alias("chains"))
             .where(F.col("chains") > 0))
 
 
