@@ -228,9 +228,11 @@ def flight_graph_vertices(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def flight_graph_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write kept edges for a graph store plus a per-label report of dangling edges (not
-    loaded); return the kept edges (read back)."""
+    loaded); return the kept edges (read back). Candidates are computed once and staged, so
+    both outputs read the staged table."""
     out_dir = out_dir or scratch_path(spark, "flight_graph_edges")
-    cand = flight_edge_candidates(spark, data_dir)
+    flight_edge_candidates(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/_staged")
+    cand = spark.read.parquet(f"{out_dir}/_staged")
     cand.where("kept").drop("kept").write.mode("overwrite").parquet(f"{out_dir}/edges")
     (cand.where(~F.col("kept")).groupBy("label").agg(F.count(F.lit(1)).alias("dangling"))
      .write.mode("overwrite").parquet(f"{out_dir}/dangling"))
