@@ -266,7 +266,7 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float | None = 0.01, max_iter:
         new_rank = teleport + (1.0 - reset) * F.coalesce("s", F.lit(0.0))
         nxt = (ranks.join(contrib, "id", "left")
                .select("id", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")))
-        nxt = state.step(nxt, i)
+        nxt = state.step(nxt, i) if rounds is None else truncate(nxt, i, every=5)
         ranks = nxt.select("id", "rank")
         if rounds is None:
             delta = nxt.agg(F.max("delta")).first()[0]
@@ -405,7 +405,6 @@ def label_propagation(g: Graph, max_iter: int = 5, weight: str | None = None) ->
              .groupBy("src", "dst").agg(F.sum("w").alias("w")))
     links = materialize(links)
     labels = _ids(g).select("id", F.col("id").alias("label"))
-    state = RoundState(every=3)
     for i in range(1, max_iter + 1):
         votes = (links.join(labels.withColumnRenamed("id", "dst"), "dst")
                  .groupBy(F.col("src").alias("id"), "label").agg(F.sum("w").alias("w")))
@@ -413,8 +412,6 @@ def label_propagation(g: Graph, max_iter: int = 5, weight: str | None = None) ->
             F.min_by("label", F.struct((-F.col("w")).alias("nw"), F.col("label"))).alias("best"))
         labels = (labels.join(best, "id", "left")
                   .select("id", F.coalesce("best", "label").alias("label")))
-        labels = state.step(labels, i)
-        labels.count()
-    labels = materialize(labels)
-    state.release()
+        # A fixed number of rounds needs no per-round action; the plan is cut every few rounds.
+        labels = truncate(labels, i, every=5)
     return labels
