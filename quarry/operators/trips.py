@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 
 
-def parse_trips(raw: DataFrame, fmt: str = "M/d/yyyy H:mm") -> DataFrame:
+def parse_trips(raw: DataFrame, fmt: str = "M/d/yyyy H:mm", extra: Sequence[str] = ()) -> DataFrame:
     """Typed trip edges from raw rows: ``start_date``/``end_date`` text parsed with ``fmt``
-    (zero padding optional) and station names kept exactly as ``src``/``dst``.
+    (zero padding optional) and station names kept exactly as ``src``/``dst``; ``extra`` raw
+    columns are carried along.
 
     Unparsable dates (empty, impossible such as ``0/0/0000 0:00``) become null.
     """
@@ -26,7 +27,7 @@ def parse_trips(raw: DataFrame, fmt: str = "M/d/yyyy H:mm") -> DataFrame:
         F.col("end_station").alias("dst"),
         F.try_to_timestamp(F.col("start_date"), F.lit(fmt)).alias("start_ts"),
         F.try_to_timestamp(F.col("end_date"), F.lit(fmt)).alias("end_ts"),
-        "duration", "start_terminal", "end_terminal", "bike_no",
+        "duration", "start_terminal", "end_terminal", "bike_no", *extra,
     )
 
 

@@ -313,3 +313,17 @@ def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
     the smallest name (binary order) of the stations it is linked to by any chain of trips."""
     cc = connected_components(trip_graph(spark, data_dir))
     return cc.select(F.col("id").alias("station"), "component")
+
+
+def bike_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per UTC day of departure: trips, trips by subscribers and by casual
+    customers, distinct bikes used, and the average duration in minutes."""
+    use_utc(spark)
+    raw = load_table(spark, data_dir, "bike_trips")
+    typed = _valid(T.parse_trips(raw, extra=["subscriber_type"]).distinct())
+    return (typed.groupBy(F.to_date("start_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(F.col("subscriber_type") == "Subscriber").alias("subscriber_trips"),
+                 F.count_if(F.col("subscriber_type") == "Customer").alias("customer_trips"),
+                 F.count_distinct("bike_no").alias("bikes"),
+                 (F.avg("duration") / 60.0).alias("avg_minutes")))

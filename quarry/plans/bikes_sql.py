@@ -197,3 +197,14 @@ e AS (SELECT src AS x, dst AS y FROM valid_trips UNION SELECT dst, src FROM vali
 reach(x, y) AS (SELECT station, station FROM verts UNION SELECT r.x, e.y FROM reach r JOIN e ON e.x = r.y)
 SELECT x AS station, min(y) AS component FROM reach GROUP BY x
 """
+
+BIKE_DAILY_TRIPS = f"""
+WITH {_VALID},
+kinds AS (SELECT DISTINCT trip_id, subscriber_type FROM bike_trips)
+SELECT CAST(v.start_ts AS DATE) AS day, count(*)::BIGINT AS trips,
+       count_if(k.subscriber_type = 'Subscriber')::BIGINT AS subscriber_trips,
+       count_if(k.subscriber_type = 'Customer')::BIGINT AS customer_trips,
+       count(DISTINCT v.bike_no)::BIGINT AS bikes, avg(v.duration) / 60.0 AS avg_minutes
+FROM valid_trips v LEFT JOIN kinds k USING (trip_id)
+GROUP BY 1
+"""

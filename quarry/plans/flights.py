@@ -443,3 +443,16 @@ def reciprocal_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = reciprocal_pairs(_airport_graph(spark, data_dir).edges)
     return pairs.select(F.col("a").alias("airport_a"), F.col("b").alias("airport_b"),
                         F.col("trips_ab").alias("flights_ab"), F.col("trips_ba").alias("flights_ba"))
+
+
+def route_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route (flight_no): flights, departed flights, cancelled flights, and the average and
+    largest departure delay in minutes over departed flights."""
+    f = _t(spark, data_dir, "flights")
+    delay = F.floor((F.unix_seconds("actual_departure") - F.unix_seconds("scheduled_departure")) / 60)
+    return (f.groupBy("flight_no")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.count("actual_departure").alias("departed"),
+                 F.count_if(F.col("status") == "Cancelled").alias("cancelled"),
+                 F.avg(delay).alias("avg_delay_minutes"),
+                 F.max(delay).cast("bigint").alias("max_delay_minutes")))

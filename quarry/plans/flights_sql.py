@@ -233,3 +233,11 @@ WITH c AS (SELECT departure_airport AS a, arrival_airport AS b, count(*) AS n FR
 SELECT x.a AS airport_a, x.b AS airport_b, x.n::BIGINT AS flights_ab, y.n::BIGINT AS flights_ba
 FROM c x JOIN c y ON x.a = y.b AND x.b = y.a
 """
+
+ROUTE_DELAY_SUMMARY = """
+SELECT flight_no, count(*)::BIGINT AS flights, count(actual_departure)::BIGINT AS departed,
+       count_if(status = 'Cancelled')::BIGINT AS cancelled,
+       avg(floor((epoch(actual_departure) - epoch(scheduled_departure)) / 60)) AS avg_delay_minutes,
+       max(floor((epoch(actual_departure) - epoch(scheduled_departure)) / 60))::BIGINT AS max_delay_minutes
+FROM flights GROUP BY flight_no
+"""

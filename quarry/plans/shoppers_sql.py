@@ -48,3 +48,13 @@ SELECT CAST(event_time AS DATE) AS day, count(*)::BIGINT AS events,
        count(DISTINCT shopper_id)::BIGINT AS shoppers
 FROM decoded GROUP BY ALL
 """
+
+SHOPPER_DAILY_FUNNEL = f"""
+WITH {_DECODED}
+SELECT CAST(event_time AS DATE) AS day, count_if(event = 'page_view')::BIGINT AS page_views,
+       count_if(event = 'add_to_cart')::BIGINT AS cart_adds,
+       count_if(event = 'purchase')::BIGINT AS purchases,
+       CASE WHEN count_if(event = 'page_view') = 0 THEN NULL
+            ELSE count_if(event = 'purchase')::DOUBLE / count_if(event = 'page_view') END AS purchase_rate
+FROM decoded GROUP BY 1
+"""
