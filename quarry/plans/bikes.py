@@ -38,6 +38,7 @@ from quarry.operators.graph import (
     vertex_ids_with,
     weighted_degrees,
 )
+from quarry.operators.tables import compare_copies
 from quarry.session import scratch_path, use_utc
 from quarry.sources.catalog import load_table
 from quarry.sources.files import write_csv
@@ -195,18 +196,14 @@ def bike_graph_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     csv = graph_roundtrip(g, f"{out_dir}/csv", "csv")
     csv_v, csv_e = cast_like(csv.vertices, pq.vertices), cast_like(csv.edges, pq.edges)
 
-    def tagged(df: DataFrame, v: int, e: int, bad: int) -> DataFrame:
-        return df.select(F.lit(v).alias("v"), F.lit(e).alias("e"), F.lit(bad).alias("bad"))
-
-    parts = [tagged(pq.vertices, 1, 0, 0), tagged(pq.edges, 0, 1, 0),
-             tagged(csv_v.exceptAll(pq.vertices), 0, 0, 1), tagged(pq.vertices.exceptAll(csv_v), 0, 0, 1),
-             tagged(csv_e.exceptAll(pq.edges), 0, 0, 1), tagged(pq.edges.exceptAll(csv_e), 0, 0, 1)]
-    allrows = parts[0]
-    for part in parts[1:]:
-        allrows = allrows.unionByName(part)
-    return allrows.agg(F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("vertices"),
-                       F.coalesce(F.sum("e"), F.lit(0)).cast("bigint").alias("edges"),
-                       (F.coalesce(F.sum("bad"), F.lit(0)) == 0).alias("csv_matches"))
+    v = compare_copies({"vertices": pq.vertices, "csv": csv_v})
+    e = compare_copies({"edges": pq.edges, "csv": csv_e})
+    both = (v.select(F.col("vertices_rows").alias("vertices"), F.lit(None).cast("bigint").alias("edges"),
+                     "matches")
+            .unionByName(e.select(F.lit(None).cast("bigint").alias("vertices"),
+                                  F.col("edges_rows").alias("edges"), "matches")))
+    return both.agg(F.max("vertices").alias("vertices"), F.max("edges").alias("edges"),
+                    F.min(F.col("matches").cast("int")).cast("boolean").alias("csv_matches"))
 
 
 def station_shortest_paths(spark: SparkSession, data_dir: str,

@@ -27,6 +27,7 @@ from quarry.operators.graph import (
 )
 from quarry.operators.graph import reciprocal_pairs
 from quarry.operators.relational import anti_join, not_exists, rows_with_max
+from quarry.operators.tables import compare_copies
 from quarry.session import scratch_path, use_utc
 from quarry.sources import jdbc
 from quarry.sources.catalog import load_table
@@ -377,21 +378,9 @@ def table_copy_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None
         db = db.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in src.schema.fields])
         pq = spark.read.parquet(f"{out_dir}/parquet/{name}")
 
-        def tag(df: DataFrame, s: int, d: int, p: int, bad: int) -> DataFrame:
-            return df.select(F.lit(s).alias("s"), F.lit(d).alias("d"), F.lit(p).alias("p"),
-                             F.lit(bad).alias("bad"))
-
-        parts = [tag(src, 1, 0, 0, 0), tag(db, 0, 1, 0, 0), tag(pq, 0, 0, 1, 0),
-                 tag(src.exceptAll(db), 0, 0, 0, 1), tag(db.exceptAll(src), 0, 0, 0, 1),
-                 tag(src.exceptAll(pq), 0, 0, 0, 1), tag(pq.exceptAll(src), 0, 0, 0, 1)]
-        u = parts[0]
-        for part in parts[1:]:
-            u = u.unionByName(part)
-        rows.append(u.agg(F.lit(name).alias("table_name"),
-                          F.sum("s").cast("bigint").alias("source_rows"),
-                          F.sum("d").cast("bigint").alias("db_rows"),
-                          F.sum("p").cast("bigint").alias("parquet_rows"),
-                          (F.sum("bad") == 0).alias("matches")))
+        cmp = compare_copies({"source": src, "db": db, "parquet": pq})
+        rows.append(cmp.select(F.lit(name).alias("table_name"), "source_rows", "db_rows",
+                               "parquet_rows", "matches"))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
