@@ -131,3 +131,15 @@ def test_snapshots_keep_every_version_readable(spark):
         snapshots.read_snapshot(spark, path, 9)
     detail = snapshots.table_detail(spark, path).first()
     assert detail["version"] == 3 and detail["num_files"] >= 1 and detail["size_bytes"] > 0
+
+
+def test_compare_copies_is_an_exact_multiset_check(spark):
+    from quarry.operators.tables import compare_copies
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    same = spark.createDataFrame([(2, "x"), (1, None), (1, None)], "k int, v string")
+    fewer = spark.createDataFrame([(2, "x"), (1, None)], "k int, v string")
+    r = compare_copies({"a": a, "b": same}).first()
+    assert (r["a_rows"], r["b_rows"], r["matches"]) == (3, 3, True)
+    assert compare_copies({"a": a, "b": fewer}).first()["matches"] is False
+    moved = spark.createDataFrame([(1, None), (2, None), (2, "x")], "k int, v string")
+    assert compare_copies({"a": a, "b": moved}).first()["matches"] is False
