@@ -49,9 +49,10 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def boarded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (ticket_no, flight_id) boarding pairs whose ticket and flight both exist, with
     the pass's seat and fare class. Exact repeats of a pass count once."""
+    # Boarding-pass rows that agree on (ticket_no, flight_id) are exact copies, so a hash
+    # distinct of the projected columns removes them.
     bp = (_t(spark, data_dir, "boarding_passes")
-          .dropDuplicates(["ticket_no", "flight_id"])
-          .select("ticket_no", "flight_id", "seat_no", "fare_conditions"))
+          .select("ticket_no", "flight_id", "seat_no", "fare_conditions").distinct())
     tickets = _t(spark, data_dir, "tickets").select("ticket_no")
     flights = _t(spark, data_dir, "flights").select("flight_id")
     return bp.join(tickets, "ticket_no", "left_semi").join(flights, "flight_id", "left_semi")
@@ -145,7 +146,7 @@ def booking_itineraries(spark: SparkSession, data_dir: str, book_ref: str = DEFA
     """Boarded legs of the tickets of one booking with flight and airport details."""
     t = _t(spark, data_dir, "tickets").where(F.col("book_ref") == book_ref).select("ticket_no", "passenger_name")
     bp = (_t(spark, data_dir, "boarding_passes").join(t.select("ticket_no"), "ticket_no", "left_semi")
-          .dropDuplicates(["ticket_no", "flight_id"]).select("ticket_no", "flight_id", "seat_no"))
+          .select("ticket_no", "flight_id", "seat_no").distinct())
     f = _t(spark, data_dir, "flights").select("flight_id", "flight_no", "departure_airport",
                                               "arrival_airport", "scheduled_departure")
     return (bp.join(t, "ticket_no").join(f, "flight_id")
@@ -202,7 +203,8 @@ def flight_edge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.lit("routes").alias("label"), F.lit(None).cast("string").alias("seat_no"),
                       F.lit(None).cast("string").alias("fare_conditions"),
                       F.coalesce("__p", F.lit(False)).alias("kept")))
-    bp = (_t(spark, data_dir, "boarding_passes").dropDuplicates(["ticket_no", "flight_id"])
+    bp = (_t(spark, data_dir, "boarding_passes")
+          .select("ticket_no", "flight_id", "seat_no", "fare_conditions").distinct()
           .join(tickets, "ticket_no", "left").join(flight_ids, "flight_id", "left"))
     boards = bp.select(_vid("ticket", F.col("ticket_no")).alias("src"),
                        _vid("flight", F.col("flight_id")).alias("dst"), F.lit("boards").alias("label"),
