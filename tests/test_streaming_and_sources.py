@@ -154,3 +154,17 @@ def test_sql_over_global_views(spark):
     t = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     out = sql_over_views(spark, "SELECT v FROM global_temp.things WHERE k = 2", {"things": t}, global_=True)
     assert [r["v"] for r in out.collect()] == ["b"]
+
+
+def test_jdbc_stream_writer_replays_and_json_rows(spark):
+    from quarry.streaming.sinks import jdbc_stream_writer
+    folder = scratch_path(spark, "derby-stream")
+    url = jdbc.embedded_derby_url(f"{folder}/db")
+    write = jdbc_stream_writer(url, "EVENTS_JSON", as_json=True)
+    batch = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string")
+    write(batch, 0)
+    write(batch, 0)  # a replay of batch 0 replaces its rows
+    write(batch.limit(1), 1)
+    rows = jdbc.read_jdbc_table(spark, url, "EVENTS_JSON").collect()
+    assert sorted((r["batch_id"], r["payload"]) for r in rows) == [
+        (0, '{"id":1,"name":"a"}'), (0, '{"id":2}'), (1, '{"id":1,"name":"a"}')]
