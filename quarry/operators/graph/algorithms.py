@@ -264,9 +264,14 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float | None = 0.01, max_iter:
         contrib = (trans.join(ranks.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("s")))
         new_rank = teleport + (1.0 - reset) * F.coalesce("s", F.lit(0.0))
-        nxt = (ranks.join(contrib, "id", "left")
-               .select("id", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")))
-        nxt = state.step(nxt, i) if rounds is None else truncate(nxt, i, every=5)
+        if rounds is None:
+            nxt = state.step(ranks.join(contrib, "id", "left").select(
+                "id", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")), i)
+        else:
+            # The new ranks depend on the old ones only through the contributions, so each
+            # round reads the previous ranks once and the lazy plan grows linearly.
+            nxt = truncate(ids.join(contrib, "id", "left").select("id", new_rank.alias("rank")),
+                           i, every=5)
         ranks = nxt.select("id", "rank")
         if rounds is None:
             delta = nxt.agg(F.max("delta")).first()[0]
@@ -302,8 +307,11 @@ def bfs_paths(g: Graph, from_pred, to_pred, max_len: int = 10) -> DataFrame:
     extended forward only through those layers, so no dead-end path is ever built.
     """
     spark = g.edges.sparkSession
-    sources = materialize(g.vertices.where(from_pred).select("id").distinct())
-    targets = materialize(g.vertices.where(to_pred).select("id").distinct())
+    ends = materialize(g.vertices.select("id", from_pred.alias("__from"), to_pred.alias("__to"))
+                       .where(F.col("__from") | F.col("__to"))
+                       .groupBy("id").agg(F.max("__from").alias("__from"), F.max("__to").alias("__to")))
+    sources = ends.where(F.col("__from")).select("id")
+    targets = ends.where(F.col("__to")).select("id")
     both = sources.join(targets, "id", "left_semi")
     if not both.isEmpty():
         return both.select(F.array("id").alias("path"), F.lit(0).alias("hops"))
@@ -404,14 +412,17 @@ def label_propagation(g: Graph, max_iter: int = 5, weight: str | None = None) ->
     links = (e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
              .groupBy("src", "dst").agg(F.sum("w").alias("w")))
     links = materialize(links)
-    labels = _ids(g).select("id", F.col("id").alias("label"))
+    ids = materialize(_ids(g))
+    labels = ids.select("id", F.col("id").alias("label"))
     for i in range(1, max_iter + 1):
         votes = (links.join(labels.withColumnRenamed("id", "dst"), "dst")
                  .groupBy(F.col("src").alias("id"), "label").agg(F.sum("w").alias("w")))
         best = votes.groupBy("id").agg(
             F.min_by("label", F.struct((-F.col("w")).alias("nw"), F.col("label"))).alias("best"))
-        labels = (labels.join(best, "id", "left")
-                  .select("id", F.coalesce("best", "label").alias("label")))
+        # Every linked vertex receives votes; a vertex without links never changes, so its
+        # label is still its own id. Each round therefore reads the previous labels only once.
+        labels = (ids.join(best, "id", "left")
+                  .select("id", F.coalesce("best", "id").alias("label")))
         # A fixed number of rounds needs no per-round action; the plan is cut every few rounds.
         labels = truncate(labels, i, every=5)
     return labels

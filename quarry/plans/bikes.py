@@ -39,7 +39,7 @@ from quarry.operators.graph import (
     weighted_degrees,
 )
 from quarry.operators.tables import compare_copies
-from quarry.session import scratch_path, use_utc
+from quarry.session import scratch_path, stage_table, use_utc
 from quarry.sources.catalog import load_table
 from quarry.sources.files import write_csv
 
@@ -74,9 +74,16 @@ def station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "stations").select(F.col("name").alias("id")).distinct()
 
 
-def trip_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """Vertices: station names plus every valid-trip endpoint; edges: valid trips."""
+def trip_graph(spark: SparkSession, data_dir: str, staged: bool = False) -> Graph:
+    """Vertices: station names plus every valid-trip endpoint; edges: valid trips.
+
+    Within one query plan the vertex set and the edges share the trips' dedupe shuffle.
+    Iterative jobs run many separate Spark jobs over the graph, so for them (``staged``) the
+    valid trips are written once to the shared work folder and read from there.
+    """
     trips = valid_trips(spark, data_dir)
+    if staged:
+        trips = stage_table(trips, "valid_trips")
     return Graph(vertex_ids_with(station_names(spark, data_dir), trips), trips)
 
 
@@ -210,13 +217,13 @@ def station_shortest_paths(spark: SparkSession, data_dir: str,
                            from_station: str = DEFAULT_STATION, to_station: str = "Mill Park",
                            max_len: int = 10) -> DataFrame:
     """All fewest-hop directed routes between two stations."""
-    return shortest_paths_between(trip_graph(spark, data_dir), from_station, to_station, max_len)
+    return shortest_paths_between(trip_graph(spark, data_dir, staged=True), from_station, to_station, max_len)
 
 
 def station_landmark_distances(spark: SparkSession, data_dir: str,
                                landmarks: Sequence[str] = (DEFAULT_STATION, "Mill Park")) -> DataFrame:
     """Hops from every station to each landmark station along trip direction."""
-    d = landmark_distances(trip_graph(spark, data_dir), landmarks)
+    d = landmark_distances(trip_graph(spark, data_dir, staged=True), landmarks)
     return d.select(F.col("id").alias("station"), "landmark", F.col("hops").cast("int").alias("hops"))
 
 
@@ -259,7 +266,7 @@ def station_weighted_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_label_propagation(spark: SparkSession, data_dir: str, max_iter: int = 5) -> DataFrame:
     """Station communities by synchronous label propagation (trips weight the links)."""
-    labels = label_propagation(trip_graph(spark, data_dir), max_iter=max_iter)
+    labels = label_propagation(trip_graph(spark, data_dir, staged=True), max_iter=max_iter)
     return labels.withColumnRenamed("id", "station")
 
 
@@ -308,7 +315,7 @@ def station_graph_remove_pairs(spark: SparkSession, data_dir: str,
 def station_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the station graph, ignoring trip direction: each station with
     the smallest name (binary order) of the stations it is linked to by any chain of trips."""
-    cc = connected_components(trip_graph(spark, data_dir))
+    cc = connected_components(trip_graph(spark, data_dir, staged=True))
     return cc.select(F.col("id").alias("station"), "component")
 
 

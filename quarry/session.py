@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _WORK_ROOT_KEY = "spark.checkpoint.dir"
 
@@ -90,3 +90,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(os.path.dirname(path.replace("file:", "")), exist_ok=True)
     return path
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and return the written table.
+
+    Used when a plan is read by several branches of a job: the branches then scan the staged
+    files instead of recomputing (and re-shuffling) the plan, and the written table also cuts
+    the lineage, so a lost executor does not recompute it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
