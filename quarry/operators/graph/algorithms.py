@@ -258,30 +258,40 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float | None = 0.01, max_iter:
     else:
         teleport = F.when(F.col("id") == F.lit(source), F.lit(reset)).otherwise(F.lit(0.0))
         ranks = ids.select("id", F.when(F.col("id") == F.lit(source), 1.0).otherwise(0.0).alias("rank"))
-    n_rounds = rounds if rounds is not None else max_iter
-    state = RoundState(every=1)
-    for i in range(1, n_rounds + 1):
-        contrib = (trans.join(ranks.withColumnRenamed("id", "src"), "src")
+    def advance(current: DataFrame, with_delta: bool = False) -> DataFrame:
+        contrib = (trans.join(current.withColumnRenamed("id", "src"), "src")
                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("s")))
         new_rank = teleport + (1.0 - reset) * F.coalesce("s", F.lit(0.0))
-        if rounds is None:
-            nxt = state.step(ranks.join(contrib, "id", "left").select(
-                "id", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")), i)
-        else:
-            # The new ranks depend on the old ones only through the contributions, so each
-            # round reads the previous ranks once and the lazy plan grows linearly.
-            nxt = truncate(ids.join(contrib, "id", "left").select("id", new_rank.alias("rank")),
-                           i, every=5)
-        ranks = nxt.select("id", "rank")
-        if rounds is None:
-            delta = nxt.agg(F.max("delta")).first()[0]
+        if with_delta:
+            return current.join(contrib, "id", "left").select(
+                "id", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta"))
+        # The new ranks depend on the old ones only through the contributions, so a round
+        # reads the previous ranks once and a chain of lazy rounds grows linearly.
+        return ids.join(contrib, "id", "left").select("id", new_rank.alias("rank"))
+
+    if rounds is not None:
+        for i in range(1, rounds + 1):
+            ranks = truncate(advance(ranks), i, every=5)
+    else:
+        # Rounds run in blocks: lazy rounds, then one round that also measures how far every
+        # rank moved. Stopping at the first checked round within ``tol`` may run a few rounds
+        # past the first such round, which only brings the ranks closer to the fixed point.
+        block, done, converged = 5, 0, False
+        while done < max_iter:
+            for _ in range(min(block - 1, max_iter - done - 1)):
+                ranks = advance(ranks)
+                done += 1
+            ranks = materialize(ranks)
+            checked = materialize(advance(ranks, with_delta=True))
+            done += 1
+            ranks = checked.select("id", "rank")
+            delta = checked.agg(F.max("delta")).first()[0]
             if delta is None or delta <= tol:
+                converged = True
                 break
-    else:
-        if rounds is None:
+        if not converged:
             raise NoConvergence(f"pagerank did not converge in {max_iter} rounds")
     ranks = materialize(ranks)
-    state.release()
     total = ranks.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()
     target_sum = total["n"] if source is None else 1.0
     scale = (target_sum / total["t"]) if total["t"] else 1.0
