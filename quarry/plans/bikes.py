@@ -33,6 +33,7 @@ from quarry.operators.graph import (
     shortest_paths_between,
     to_directed,
     to_undirected,
+    top_by_degree,
     triangle_counts,
     upsert_vertices,
     vertex_ids_with,
@@ -331,3 +332,11 @@ def bike_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(F.col("subscriber_type") == "Customer").alias("customer_trips"),
                  F.count_distinct("bike_no").alias("bikes"),
                  (F.avg("duration") / 60.0).alias("avg_minutes")))
+
+
+def busiest_stations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` stations touched by the most valid trips (departures plus arrivals, a loop
+    counting twice), ties by name ascending."""
+    top = top_by_degree(trip_graph(spark, data_dir), k)
+    return top.select(F.col("id").alias("station"), F.col("out_degree").alias("departures"),
+                      F.col("in_degree").alias("arrivals"), F.col("degree").alias("trips"))

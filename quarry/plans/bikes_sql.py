@@ -208,3 +208,13 @@ SELECT CAST(v.start_ts AS DATE) AS day, count(*)::BIGINT AS trips,
 FROM valid_trips v LEFT JOIN kinds k USING (trip_id)
 GROUP BY 1
 """
+
+BUSIEST_STATIONS = f"""
+WITH {_VALID},
+o AS (SELECT src AS station, count(*) AS n FROM valid_trips GROUP BY 1),
+i AS (SELECT dst AS station, count(*) AS n FROM valid_trips GROUP BY 1)
+SELECT station, coalesce(o.n, 0)::BIGINT AS departures, coalesce(i.n, 0)::BIGINT AS arrivals,
+       (coalesce(o.n, 0) + coalesce(i.n, 0))::BIGINT AS trips
+FROM o FULL JOIN i USING (station)
+ORDER BY trips DESC, station LIMIT 10
+"""
