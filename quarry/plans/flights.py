@@ -27,7 +27,8 @@ from quarry.operators.graph import (
 )
 from quarry.operators.graph import reciprocal_pairs
 from quarry.operators.relational import anti_join, not_exists, rows_with_max
-from quarry.operators.tables import compare_copies
+from quarry.operators.snapshots import read_latest_or_none, write_snapshot
+from quarry.operators.tables import compare_copies, merge_rows
 from quarry.session import scratch_path, use_utc
 from quarry.sources import jdbc
 from quarry.sources.catalog import load_table
@@ -395,8 +396,6 @@ def flight_graph_store_load(spark: SparkSession, data_dir: str, store_dir: str |
     Loading the same input again changes nothing. Returns the store's count per kind and
     label."""
     store_dir = store_dir or scratch_path(spark, "flight_graph_store")
-    from quarry.operators.tables import merge_rows
-    from quarry.operators.snapshots import read_latest_or_none, write_snapshot
 
     def load_vertices() -> None:
         new = flight_vertices(spark, data_dir)

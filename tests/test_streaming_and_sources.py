@@ -7,7 +7,6 @@ import collections
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import shoppers, wordstream
