@@ -167,3 +167,10 @@ def test_jdbc_stream_writer_replays_and_json_rows(spark):
     rows = jdbc.read_jdbc_table(spark, url, "EVENTS_JSON").collect()
     assert sorted((r["batch_id"], r["payload"]) for r in rows) == [
         (0, '{"id":1,"name":"a"}'), (0, '{"id":2}'), (1, '{"id":1,"name":"a"}')]
+
+
+def test_approximate_daily_shoppers_within_five_percent(spark, sf_medium):
+    exact = {r["day"]: r["shoppers"] for r in shoppers.daily_distinct_shoppers(spark, sf_medium).collect()}
+    approx = {r["day"]: r["shoppers"] for r in shoppers.daily_distinct_shoppers_approx(spark, sf_medium).collect()}
+    assert set(approx) <= set(exact)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in approx)
