@@ -285,3 +285,20 @@ def test_bfs_between_vertex_sets(spark):
     assert got == [("y", "d")]
     got = sorted(tuple(r["path"]) for r in bfs_paths(g, F.col("id").isin("a", "x"), F.col("id") == "d").collect())
     assert got == [("x", "c", "d")]
+
+
+def test_station_paths_complete_on_farthest_pair(spark, sf_small):
+    trips = bikes.valid_trips(spark, sf_small).select("src", "dst").collect()
+    adj = collections.defaultdict(set)
+    for r in trips:
+        if r["src"] != r["dst"]:
+            adj[r["src"]].add(r["dst"])
+    names = sorted(set(adj) | {y for ys in adj.values() for y in ys})
+    d, s, t = max((dd, a, b) for a in names for b, dd in py_bfs(adj, a).items())
+    dist = py_bfs(adj, s)
+    paths = {(s,)}
+    for i in range(1, d + 1):
+        paths = {p + (y,) for p in paths for y in adj[p[-1]] if dist.get(y) == i}
+    want = {p for p in paths if p[-1] == t}
+    got = {tuple(r["path"]) for r in bikes.station_shortest_paths(spark, sf_small, s, t).collect()}
+    assert got == want and all(r["hops"] == d for r in bikes.station_shortest_paths(spark, sf_small, s, t).collect())
