@@ -389,13 +389,15 @@ def landmark_distances(g: Graph, landmarks: Sequence, max_iter: int = 10_000) ->
     raise NoConvergence("landmark search did not finish")
 
 
-def all_pairs_paths(g: Graph, max_hops: int = 3) -> DataFrame:
+def all_pairs_paths(g: Graph, max_hops: int = 3, sources: Sequence | None = None) -> DataFrame:
     """For every ordered pair (src, dst), src != dst, with dst reachable in at most ``max_hops``
     edges: the fewest hops and, among shortest paths, the smallest path in element-by-element
     order. The smallest path to dst is the smallest path to some predecessor plus dst, so each
-    level keeps one path per (src, vertex) with ``min``."""
+    level keeps one path per (src, vertex) with ``min``. ``sources`` limits the starting
+    vertices."""
     e = materialize(_distinct_edges(g))
-    level = (e.groupBy("src", "dst").agg(F.lit(1).alias("hops"))
+    first = e.where(F.col("src").isin(list(sources))) if sources is not None else e
+    level = (first.groupBy("src", "dst").agg(F.lit(1).alias("hops"))
              .select("src", "dst", "hops", F.array("src", "dst").alias("path")))
     level = materialize(level)
     found = level

@@ -302,3 +302,11 @@ def test_station_paths_complete_on_farthest_pair(spark, sf_small):
     want = {p for p in paths if p[-1] == t}
     got = {tuple(r["path"]) for r in bikes.station_shortest_paths(spark, sf_small, s, t).collect()}
     assert got == want and all(r["hops"] == d for r in bikes.station_shortest_paths(spark, sf_small, s, t).collect())
+
+
+def test_all_pairs_from_given_sources(spark):
+    ids, edges = random_graph(13, n=9, m=20)
+    g = make_graph(spark, ids, edges)
+    full = {(r["src"], r["dst"]): (r["hops"], tuple(r["path"])) for r in all_pairs_paths(g, 3).collect()}
+    part = {(r["src"], r["dst"]): (r["hops"], tuple(r["path"])) for r in all_pairs_paths(g, 3, ["v01", "v02"]).collect()}
+    assert part == {k: v for k, v in full.items() if k[0] in ("v01", "v02")}
