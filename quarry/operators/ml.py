@@ -158,6 +158,7 @@ def roc_curve(scores: DataFrame, score: str = "probability", label: str = "label
 
 
 def area_under_roc(scores: DataFrame, score: str = "probability", label: str = "label") -> float:
+    """Area under the ROC curve of the scores (exact, ties as one step)."""
     return roc_curve(scores, score, label).select("auc").first()["auc"]
 
 

@@ -61,6 +61,7 @@ def read_snapshot(spark: SparkSession, path: str, version: int | None = None) ->
 
 
 def read_latest_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest version of a versioned table, or None when nothing was written yet."""
     try:
         return read_snapshot(spark, path)
     except VersionNotFound:
@@ -74,6 +75,7 @@ def table_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, path: str) -> int:
+    """Number of the latest written version."""
     versions = _versions(spark, path)
     if not versions:
         raise VersionNotFound(f"no versions at {path}")

@@ -47,6 +47,7 @@ def corpus_stats(tokens: DataFrame) -> DataFrame:
 
 
 def token_counts(tokens: DataFrame) -> DataFrame:
+    """Occurrences per distinct token."""
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -220,6 +220,7 @@ def flight_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The flight graph: labelled vertices and the kept foreign-key edges."""
     return Graph(flight_vertices(spark, data_dir), flight_edges(spark, data_dir))
 
 

@@ -29,6 +29,7 @@ def lab_formula_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classifier predictions for every sample with a color, tagged train or test."""
     rows = ml.train_test_split(_features(spark, data_dir), "sample_id", TEST_FRACTION, SEED).cache()
     scored, _ = ml.logistic_classify(rows.where(F.col("split") == "train"), rows)
     return scored.select("sample_id", "split", "label", "probability", "prediction")

@@ -13,6 +13,7 @@ from quarry.sources.schemas import TABLES
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named table inside a data folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

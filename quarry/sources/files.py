@@ -66,6 +66,7 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Typed columnar scan; filters and projections are pushed into it."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -86,6 +87,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: Sequence[str] | None = None) -> str:
+    """Write Parquet (optionally partitioned by columns); a round trip keeps types."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
