@@ -229,13 +229,13 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``; characters cut in half go whole, and
-    ``n_chars`` is counted anew. Documents of which nothing is left go."""
+    """``docs`` with repeated passages cut out of ``text``; characters cut in half go whole (as
+    do replacement characters beside cuts), and ``n_chars`` is counted anew. Documents of which nothing is left go."""
     names = {c: f"c{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
     plain = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(n) for c, n in names.items()])
     cut = remove_repeats(plain).where((F.size("spans") == 0) | (F.octet_length("kept") > 0))
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(
-        F.regexp_replace(F.decode("kept", F.lit("UTF-8")), "�", ""))
+        F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
     cut = cut.withColumn("text", text)
     if "n_chars" in names:
         cut = cut.withColumn(names["n_chars"], F.length("text").cast("long"))
