@@ -7,8 +7,9 @@ the same token, so they travel together, as one stretch of text. Tokens are hash
 spread evenly; evenly spaced splitters deal them out. A partition sorts its suffixes by multikey
 quicksort, eight bytes at a time, and every run of equal ones names its smallest document.
 
-Most tokens occur in one document only. A first pass over tokens alone finds the shared ones, so
-only text that may repeat is moved. A suffix never crosses the end of its document.
+Little text is moved. A first pass compares only hashes of the stretches: one that an earlier
+document has too is repeated as a whole, and one whose token no other stretch has repeats nothing.
+The rest, one copy of each, is sorted. A suffix never crosses the end of its document.
 """
 
 from __future__ import annotations
@@ -24,12 +25,11 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from quarry.llm.batches import map_batches
 from quarry.llm.chunks import text_slices
 from quarry.llm.columns import read_documents, text_of
-from quarry.llm.shingles import mix, text_bytes
+from quarry.llm.shingles import mix, span_hashes, text_bytes
 
 LENGTH = 50
 TOKEN = 16
 _WORDS = (0, 8, 16, 24, 32, 40, 42)
-_SPANS = "array<struct<start:int,stop:int>>"
 
 
 def _word_at(raw: np.ndarray, offset: int, n: int) -> np.ndarray:
@@ -38,13 +38,14 @@ def _word_at(raw: np.ndarray, offset: int, n: int) -> np.ndarray:
 
 
 def stretches(raw: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of suffixes with one token: token, text number, first position, number of suffixes.
+    """Runs of suffixes with one token: token, hash of the run's text, text number, and where the
+    run's text starts and stops.
 
     ``edges`` are the texts' bounds in ``raw``; a suffix needs 50 bytes within its text.
     """
     n = len(raw) - LENGTH + 1
     if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     count = n + LENGTH - TOKEN
     padded = np.r_[raw, np.zeros(8, np.uint8)]
     least = mix(_word_at(padded, 0, count).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -59,48 +60,58 @@ def stretches(raw: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
     new = np.r_[True, (least[1:] != least[:-1]) | (owner[1:n] != owner[:n - 1])] & whole
     first = np.flatnonzero(new)
     sizes = np.add.reduceat(whole, first) if len(first) else first
-    return (least[first] >> np.uint64(16)).astype(np.int64), owner[first], first, sizes
+    stop = first + sizes + LENGTH - 1
+    return ((least[first] >> np.uint64(20)).astype(np.int64),
+            span_hashes(raw, first, stop).view(np.int64), owner[first], first, stop)
 
 
-def _shared_tokens(docs: DataFrame) -> DataFrame:
-    """``doc_id, tokens``: each document's tokens that another document has too."""
+def _compared_stretches(docs: DataFrame) -> DataFrame:
+    """``doc_id, whole, part``: hashes of each document's stretches that an earlier document has,
+    and of those that have to be compared with others of the same token."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                token, owner, _, _ = stretches(*text_bytes(part.column("text")))
+                token, content, owner, _, _ = stretches(*text_bytes(part.column("text")))
                 ids = part.column("doc_id").to_numpy()[owner]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(token)],
-                                                 ["doc_id", "token"])
-
-    same = Window.partitionBy("token")
-    return (map_batches(docs, run, "doc_id long, token long")
-            .withColumn("low", F.min("doc_id").over(same))
-            .withColumn("high", F.max("doc_id").over(same))
-            .where("low < high").groupBy("doc_id").agg(F.collect_set("token").alias("tokens")))
-
-
-def _shared_text(docs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """``token, doc_id, start, text``: the stretches that have a shared token."""
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, (ids, token, content))),
+                                                 ["doc_id", "token", "content"])
+
+    token, same = Window.partitionBy("token"), Window.partitionBy("token", "content")
+    found = (map_batches(docs, run, "doc_id long, token long, content long")
+             .repartition("token").withColumn("first", F.min("doc_id").over(same))
+             .withColumn("low", F.min("content").over(token))
+             .withColumn("high", F.max("content").over(token)))
+    whole = F.col("first") < F.col("doc_id")
+    return (found.where(whole | (F.col("low") < F.col("high"))).groupBy("doc_id")
+            .agg(F.collect_list(F.when(whole, F.col("content"))).alias("whole"),
+                 F.collect_list(F.when(~whole, F.col("content"))).alias("part")))
+
+
+def _chosen(content: np.ndarray, owner: np.ndarray, lists: pa.Array) -> np.ndarray:
+    """Positions of the stretches whose hash is in their text's list."""
+    bounds = np.searchsorted(owner, np.arange(len(lists) + 1))
+    return np.concatenate([np.zeros(0, np.int64), *(
+        a + np.flatnonzero(np.isin(content[a:b], x.values.to_numpy()))
+        for a, b, x in zip(bounds[:-1], bounds[1:], lists, strict=True)
+        if x.is_valid and len(x.values))])
+
+
+def _stretches_to_sort(docs: DataFrame) -> DataFrame:
+    """``token, doc_id, start, text`` of the stretches in each document's list ``part``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 raw, edges = text_bytes(part.column("text"))
-                token, owner, first, sizes = stretches(raw, edges)
-                of_text = np.searchsorted(owner, np.arange(part.num_rows + 1))
-                shared = part.column("tokens")
-                keep = np.concatenate([np.zeros(0, np.int64), *(
-                    a + np.flatnonzero(np.isin(token[a:b], shared[i].values.to_numpy()))
-                    for i, (a, b) in enumerate(zip(of_text[:-1], of_text[1:], strict=True)))])
+                token, content, owner, first, stop = stretches(raw, edges)
+                at = _chosen(content, owner, part.column("part"))
                 data = raw.tobytes()
-                starts, stops = first[keep], first[keep] + sizes[keep] + LENGTH - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(token[keep]), pa.array(part.column("doc_id").to_numpy()[owner[keep]]),
-                     pa.array((starts - edges[owner[keep]]).astype(np.int32)),
-                     pa.array([data[a:b] for a, b in zip(starts, stops, strict=True)],
+                    [pa.array(token[at]), pa.array(part.column("doc_id").to_numpy()[owner[at]]),
+                     pa.array((first[at] - edges[owner[at]]).astype(np.int32)),
+                     pa.array([data[a:b] for a, b in zip(first[at], stop[at], strict=True)],
                               pa.binary())], ["token", "doc_id", "start", "text"])
 
-    return map_batches(docs.join(tokens, "doc_id"), run,
-                       "token long, doc_id long, start int, text binary")
+    return map_batches(docs, run, "token long, doc_id long, start int, text binary")
 
 
 def equal_suffixes(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -191,21 +202,32 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     removed from all, so their texts should be equal.
     """
     texts = docs.select("doc_id", text_of().alias("text")).where("doc_id is not null")
-    spans = _repeats(_shared_text(texts, _shared_tokens(texts)))
-    spans = spans.select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("__id"), "left").drop("__id")
+    compared = _compared_stretches(texts)
+    spans = _repeats(_stretches_to_sort(docs.join(compared.hint("merge"), "doc_id")
+                                        .select("doc_id", "text", "part")))
+    joined = (docs.join(compared.select("doc_id", F.col("whole").alias("__whole")).hint("merge"),
+                        "doc_id", "left")
+              .join(spans.select("doc_id", F.col("spans").alias("__spans")).hint("merge"),
+                    "doc_id", "left")
+              .select(*docs.columns, "__whole", "__spans"))
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 kept, removed = [], []
-                for text, spans in zip(part.column("text"), part.column("__spans"), strict=True):
-                    raw = text.as_buffer().to_pybytes() if text.is_valid else b""
+                data, edges = text_bytes(part.column("text"))
+                _, content, owner, first, stop = stretches(data, edges)
+                at = _chosen(content, owner, part.column("__whole"))
+                bounds = np.searchsorted(owner[at], np.arange(part.num_rows + 1))
+                for i, spans in enumerate(part.column("__spans")):
+                    raw = data[edges[i]:edges[i + 1]].tobytes()
                     found = spans.values.flatten() if spans.is_valid else [np.zeros(0, int)] * 2
-                    starts, stops = merged(*map(np.asarray, found))
-                    edges = [0, *np.c_[starts, stops].ravel().tolist(), len(raw)]
-                    kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                    own = at[bounds[i]:bounds[i + 1]]
+                    starts, stops = merged(*(np.r_[np.asarray(x), y[own] - edges[i]]
+                                             for x, y in zip(found, (first, stop), strict=True)))
+                    cuts = [0, *np.c_[starts, stops].ravel().tolist(), len(raw)]
+                    kept.append(b"".join(raw[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
                     removed.append([{"start": int(a), "stop": int(b)}
                                     for a, b in zip(starts, stops, strict=True)])
                 rest = [part.column(c) for c in columns]

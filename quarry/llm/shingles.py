@@ -10,7 +10,8 @@ import pyarrow as pa
 SHINGLE = 5
 _RNG = np.random.default_rng(20240229)
 _BYTE = _RNG.integers(1, 1 << 64, 256, np.uint64)
-_BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
+_FOLDED = _BYTE.copy()
+_FOLDED[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _PLACE = _RNG.integers(1, 1 << 64, SHINGLE, np.uint64) | np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -32,6 +33,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def span_hashes(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray,
+                fold_case: bool = False) -> np.ndarray:
+    """64-bit hashes of the byte ranges, wherever they lie; A to Z may count as a to z."""
+    power, inverse = _powers(1 << int(len(raw)).bit_length())
+    values = (_FOLDED if fold_case else _BYTE)[raw] * power[:len(raw)]
+    sums = np.r_[np.uint64(0), np.cumsum(values)]
+    return mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in one array, and where each starts (and the last ends)."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
@@ -54,9 +64,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     first[edges] = True
     starts = np.flatnonzero(word & (first[:-1] | np.r_[True, ~word[:-1]]))
     ends = np.flatnonzero(word & (first[1:] | np.r_[~word[1:], True])) + 1
-    power, inverse = _powers(1 << int(len(raw)).bit_length())
-    sums = np.r_[np.uint64(0), np.cumsum(_BYTE[raw] * power[:len(raw)])]
-    words = mix((sums[ends] - sums[starts]) * inverse[starts])
+    words = span_hashes(raw, starts, ends, fold_case=True)
     of_text = np.searchsorted(starts, edges)
     padded = np.r_[words, np.zeros(SHINGLE, np.uint64)]
     whole = mix(sum(padded[j:j + len(words)] * _PLACE[j] for j in range(SHINGLE)))
