@@ -87,10 +87,12 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                        "nodes array<long>, sketch binary")
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    """Rows whose node has other members too, with the number of members."""
-    sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    return rows.join(sizes, "node")
+def _sized(rows: DataFrame) -> DataFrame:
+    """Add ``members``: how many documents a node has if they are more than ``NODE``, else null.
+    There are few such nodes, so only they are joined back."""
+    large = stage_table(rows.groupBy("node").agg(F.count(F.lit(1)).alias("members"))
+                        .where(F.col("members") > NODE), "large-nodes")
+    return rows.join(large, "node", "left")
 
 
 def _branch(rows: DataFrame, level: int) -> DataFrame:
@@ -102,18 +104,17 @@ def _branch(rows: DataFrame, level: int) -> DataFrame:
 
 def tree_nodes(sets: DataFrame) -> DataFrame:
     """``group, id, sketch``: the groups of documents to compare exhaustively."""
-    rows = stage_table(_counted(sets.select("id", "sketch", F.explode("nodes").alias("node"))),
-                       "tree-nodes")
-    small = rows.where(F.col("members") <= NODE)
+    rows = _sized(sets.select("id", "sketch", F.explode("nodes").alias("node")))
+    small = rows.where("members is null")
     for level in range(DEPTH):
-        large = rows.where(F.col("members") > NODE)
+        large = rows.where("members is not null")
         if large.isEmpty():
             break
-        rows = stage_table(_counted(_branch(large, level)), "tree-nodes")
-        small = small.unionByName(rows.where(F.col("members") <= NODE))
+        rows = _sized(stage_table(_branch(large, level), "tree-nodes"))
+        small = small.unionByName(rows.where("members is null"))
     else:
-        small = small.unionByName(rows.where(F.col("members") > NODE))
-    blocks = F.ceil(F.col("members") / NODE).cast("int")
+        small = small.unionByName(rows.where("members is not null"))
+    blocks = F.coalesce(F.ceil(F.col("members") / NODE), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("id", "node"), blocks)
     others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64(
         "node", F.least(own, other), F.greatest(own, other)))
@@ -121,12 +122,19 @@ def tree_nodes(sets: DataFrame) -> DataFrame:
 
 
 def by_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Record batches of whole groups, from batches sorted by ``key``."""
+    """Record batches of whole groups, from batches sorted by ``key``; groups of one may be left
+    out."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
         keys = batch.column(key).to_numpy()
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        # Documents alone in their group need no comparison; one at an edge may not be alone.
+        alone = np.flatnonzero(new[1:-1] & new[2:]) + 1
+        if len(alone):
+            rest = np.delete(np.arange(len(keys)), alone)
+            batch, keys = batch.take(pa.array(rest)), keys[rest]
         edges = np.flatnonzero(keys[1:] != keys[:-1]) + 1
         if held and held[0].column(key)[0].as_py() != keys[0]:
             yield pa.concat_batches(held)
@@ -213,7 +221,8 @@ def confirmed_links(clusters: DataFrame, docs: DataFrame) -> DataFrame:
                 src, dst = zip(*links, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
 
-    texts = clusters.join(docs.select(F.col("doc_id").alias("id"), "text"), "id")
+    # The clusters grow with the corpus, so they are never broadcast.
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(clusters.hint("merge"), "id")
     ordered = texts.repartition("cluster").sortWithinPartitions("cluster")
     return map_batches(ordered.select("cluster", "id", "text"), run, "src long, dst long").distinct()
 
