@@ -61,8 +61,11 @@ def stretches(raw: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     sizes = np.add.reduceat(whole, first) if len(first) else first
     stop = first + sizes + LENGTH - 1
-    return ((least[first] >> np.uint64(20)).astype(np.int64),
-            span_hashes(raw, first, stop).view(np.int64), owner[first], first, stop)
+    # Forty bits of the token and 48 of the text: short numbers make a smaller shuffle, and texts
+    # are only taken for equal if both agree.
+    return ((least[first] >> np.uint64(24)).astype(np.int64),
+            (span_hashes(raw, first, stop) >> np.uint64(16)).astype(np.int64),
+            owner[first], first, stop)
 
 
 def _compared_stretches(docs: DataFrame) -> DataFrame:
@@ -97,13 +100,13 @@ def _chosen(content: np.ndarray, owner: np.ndarray, lists: pa.Array) -> np.ndarr
 
 
 def _stretches_to_sort(docs: DataFrame) -> DataFrame:
-    """``token, doc_id, start, text`` of the stretches in each document's list ``part``."""
+    """``token, doc_id, start, text`` of the stretches in each document's list ``__part``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 raw, edges = text_bytes(part.column("text"))
                 token, content, owner, first, stop = stretches(raw, edges)
-                at = _chosen(content, owner, part.column("part"))
+                at = _chosen(content, owner, part.column("__part"))
                 data = raw.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(token[at]), pa.array(part.column("doc_id").to_numpy()[owner[at]]),
@@ -203,13 +206,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", text_of().alias("text")).where("doc_id is not null")
     compared = _compared_stretches(texts)
-    spans = _repeats(_stretches_to_sort(docs.join(compared.hint("merge"), "doc_id")
-                                        .select("doc_id", "text", "part")))
-    joined = (docs.join(compared.select("doc_id", F.col("whole").alias("__whole")).hint("merge"),
-                        "doc_id", "left")
-              .join(spans.select("doc_id", F.col("spans").alias("__spans")).hint("merge"),
-                    "doc_id", "left")
-              .select(*docs.columns, "__whole", "__spans"))
+    # Both uses of this join read the same columns, so Spark shuffles texts and lists once.
+    listed = docs.join(compared.select("doc_id", F.col("whole").alias("__whole"),
+                                       F.col("part").alias("__part")).hint("merge"),
+                       "doc_id", "left").select(*docs.columns, "__whole", "__part")
+    spans = _repeats(_stretches_to_sort(listed))
+    joined = listed.join(spans.select("doc_id", F.col("spans").alias("__spans")).hint("merge"),
+                         "doc_id", "left").select(*listed.columns, "__spans")
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
