@@ -28,6 +28,8 @@ from quarry.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
 END = 1
+#: A special token that keeps pieces apart when they are encoded in one call.
+BETWEEN = "<|startoftext|>"
 PRECISION = 20
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
@@ -98,8 +100,17 @@ def _encoder(path: str) -> PieceEncoder:
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(path)
-    return PieceEncoder(lambda found: [
-        x.ids for x in library.encode_batch(found, add_special_tokens=False)])
+    mark, = library.encode(BETWEEN, add_special_tokens=False).ids
+
+    def encode(found: list[str]) -> list:
+        if any(BETWEEN in piece for piece in found):
+            return [x.ids for x in library.encode_batch_fast(found, add_special_tokens=False)]
+        ids = np.array(library.encode_batch_fast([BETWEEN.join(found)],
+                                                 add_special_tokens=False)[0].ids)
+        at = np.flatnonzero(ids == mark)
+        return [ids[a:b] for a, b in zip(np.r_[0, at + 1], np.r_[at, len(ids)], strict=True)]
+
+    return PieceEncoder(encode)
 
 
 def _token_ids(batch: pa.RecordBatch, path: str) -> Iterator[tuple[pa.RecordBatch, list]]:
