@@ -11,7 +11,6 @@ would find just the examples it was chosen for.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -34,7 +33,13 @@ NEIGHBOURS = 15
 PRIOR = 0.2
 THRESHOLD = 0.7
 BLOCK = 64
-WORDS = re.compile(r"[^\W\d_]+")
+#: ASCII characters other than letters separate words.
+_GAPS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+
+
+def words_of(text: str | None) -> list[bytes]:
+    """Lower-cased words, in UTF-8."""
+    return (text or "").lower().encode().translate(_GAPS).split()
 
 
 def _count_words(examples: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def _count_words(examples: DataFrame) -> DataFrame:
         for batch in batches:
             for text, toxic in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic")),
                                    strict=True):
-                found.update((w, toxic) for w in set(WORDS.findall((text or "").lower())))
+                found.update((w, toxic) for w in set(words_of(text)))
             yield from _rows(found, flush=len(found) > 500_000)
         yield from _rows(found, flush=True)
 
@@ -52,7 +57,7 @@ def _count_words(examples: DataFrame) -> DataFrame:
         if flush and found:
             words, toxic = zip(*found, strict=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()), pa.array(toxic, pa.int32()),
+                [pa.array([w.decode() for w in words], pa.string()), pa.array(toxic, pa.int32()),
                  pa.array(found.values(), pa.int64())], ["word", "toxic", "n"])
             found.clear()
 
@@ -62,7 +67,7 @@ def _count_words(examples: DataFrame) -> DataFrame:
                                  F.sum("n").alias("n")))
 
 
-def marking_words(examples: DataFrame) -> dict[str, float]:
+def marking_words(examples: DataFrame) -> dict[bytes, float]:
     """Words over-represented in toxic examples, by likelihood ratio, with their IDF."""
     total = examples.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     if not total["toxic"] or total["toxic"] == total["n"]:
@@ -73,12 +78,12 @@ def marking_words(examples: DataFrame) -> dict[str, float]:
     ratio = 2 * (part(a, share) + part(b, 1 - share))
     rows = (_count_words(examples).where((a > F.col("n") * share) & (ratio >= LEAST_RATIO))
             .orderBy(ratio.desc(), "word").limit(TERMS).collect())
-    return {r["word"]: float(np.log(1 + total["n"] / r["n"])) for r in rows}
+    return {r["word"].encode(): float(np.log(1 + total["n"] / r["n"])) for r in rows}
 
 
-def vector(text: str | None, idf: dict[str, float], place: dict[str, int]) -> dict[int, float]:
+def vector(text: str | None, idf: dict[bytes, float], place: dict[bytes, int]) -> dict[int, float]:
     """Unit TF-IDF vector over the vocabulary; empty if no word is in it."""
-    found = Counter(w for w in WORDS.findall((text or "").lower()) if w in idf)
+    found = Counter(filter(idf.__contains__, words_of(text)))
     weights = {place[w]: (1 + np.log(n)) * idf[w] for w, n in found.items()}
     length = np.sqrt(sum(x * x for x in weights.values()))
     return {t: x / length for t, x in weights.items()}
@@ -87,7 +92,7 @@ def vector(text: str | None, idf: dict[str, float], place: dict[str, int]) -> di
 class ExampleIndex:
     """Examples in blocks, with each term's postings and its largest weight per block."""
 
-    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, dict[int, float]]]):
+    def __init__(self, idf: dict[bytes, float], examples: list[tuple[int, int, dict[int, float]]]):
         """``examples``: id, label and vector of each."""
         self.idf, self.place = idf, {w: i for i, w in enumerate(idf)}
         labels = np.array([toxic for _, toxic, v in examples])
