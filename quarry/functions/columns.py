@@ -102,9 +102,12 @@ def with_uuid(df: DataFrame, name: str = "uuid") -> DataFrame:
 
 def tokens(c, pattern: str = TOKEN_PATTERN) -> Column:
     """Word tokens of a text column in order, each lower-cased after it is cut out (so a
-    letter whose lower-case form is not a letter cannot split a token); null gives ``[]``."""
+    letter whose lower-case form is not a letter cannot split a token); null gives ``[]``.
+
+    Every letter is lower-cased by itself: sigma is the same at a word's end as within it, and
+    the dotted capital I becomes a plain i."""
     found = F.regexp_extract_all(_col(c), F.lit(pattern), 0)
-    return F.coalesce(F.transform(found, lambda t: F.lower(t)), F.array().cast("array<string>"))
+    return F.coalesce(F.transform(found, lambda t: F.lower(F.translate(t, "Σİ", "σi"))), F.array().cast("array<string>"))
 
 
 def whitespace_words(c) -> Column:

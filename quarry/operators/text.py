@@ -27,9 +27,10 @@ def phrase_line_counts(lines: DataFrame, phrases: Sequence[str], column: str = "
     occurrences in a line count once; null lines contain nothing). One scan for all phrases."""
     aggs = [F.count_if(F.col(column).contains(F.lit(p))).alias(f"p{i}") for i, p in enumerate(phrases)]
     wide = lines.agg(*aggs)
-    pairs = ", ".join(f"{i}, '{p.replace(chr(39), chr(39) * 2)}', p{i}" for i, p in enumerate(phrases))
-    return (wide.selectExpr(f"stack({len(phrases)}, {pairs}) as (pos, phrase, lines)")
-            .orderBy("pos").select("phrase", F.col("lines").cast("bigint").alias("lines")))
+    found = F.array(*[F.struct(F.lit(p).alias("phrase"), F.col(f"p{i}").alias("lines"))
+                      for i, p in enumerate(phrases)])
+    return (wide.select(F.posexplode(found).alias("pos", "found")).orderBy("pos")
+            .select("found.phrase", F.col("found.lines").cast("bigint").alias("lines")))
 
 
 def tokenize(df: DataFrame, column: str = "value", key: str = "line_id") -> DataFrame:

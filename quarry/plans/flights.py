@@ -101,7 +101,7 @@ def longest_passenger_names(spark: SparkSession, data_dir: str,
 
 def top_routes_by_revenue(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` routes (flight_no) with the highest exact fare revenue and their seats sold."""
-    bp = _t(spark, data_dir, "boarding_passes").distinct()
+    bp = _t(spark, data_dir, "boarding_passes").select("ticket_no", "flight_id", "amount").distinct()
     flights = _t(spark, data_dir, "flights").select("flight_id", "flight_no")
     per_flight = bp.groupBy("flight_id").agg(F.count(F.lit(1)).alias("seats"),
                                              F.sum("amount").alias("revenue"))

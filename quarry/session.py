@@ -9,7 +9,6 @@ fresh folder under the machine's temporary directory, because there the machine
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,13 +82,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that Spark uses for ``path``, and the path as it knows it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever storage it names, not just on this machine."""
+    fs, where = _file_system(spark, path)
+    return fs.exists(where) and fs.getFileStatus(where).isDirectory()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path (not yet created) under the shared work folder."""
     root = _work_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(os.path.dirname(path.replace("file:", "")), exist_ok=True)
-    return path
+    fs, folder = _file_system(spark, root)
+    fs.mkdirs(folder)
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
