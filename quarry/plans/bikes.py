@@ -65,9 +65,13 @@ def _valid(parsed: DataFrame) -> DataFrame:
                         & F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips with both dates parsed and both stations present, one row per trip_id."""
-    return _valid(parsed_trips(spark, data_dir))
+def valid_trips(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Trips with both dates parsed and both stations present, one row per trip_id: the id,
+    ``src``, ``dst`` and the given columns. Others are dropped before copies are, so they are
+    neither read nor shuffled."""
+    use_utc(spark)
+    trips = _valid(T.parse_trips(load_table(spark, data_dir, "bike_trips")))
+    return trips.select("trip_id", "src", "dst", *columns).distinct()
 
 
 def station_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +79,15 @@ def station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "stations").select(F.col("name").alias("id")).distinct()
 
 
-def trip_graph(spark: SparkSession, data_dir: str, staged: bool = False) -> Graph:
-    """Vertices: station names plus every valid-trip endpoint; edges: valid trips.
+def trip_graph(spark: SparkSession, data_dir: str, *columns: str, staged: bool = False) -> Graph:
+    """Vertices: station names plus every valid-trip endpoint; edges: valid trips, with the given
+    columns.
 
     Within one query plan the vertex set and the edges share the trips' dedupe shuffle.
     Iterative jobs run many separate Spark jobs over the graph, so for them (``staged``) the
     valid trips are written once to the shared work folder and read from there.
     """
-    trips = valid_trips(spark, data_dir)
+    trips = valid_trips(spark, data_dir, *columns)
     if staged:
         trips = stage_table(trips, "valid_trips")
     return Graph(vertex_ids_with(station_names(spark, data_dir), trips), trips)
@@ -142,7 +147,7 @@ def bike_trip_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def same_day_round_trips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Station pairs with the most same-day returns (a->b, then b->a later that day)."""
-    return T.round_trips(valid_trips(spark, data_dir), k)
+    return T.round_trips(valid_trips(spark, data_dir, "start_ts", "end_ts"), k)
 
 
 def least_connected_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +159,7 @@ def station_hourly_traffic(spark: SparkSession, data_dir: str, station: str = DE
                            out_dir: str | None = None) -> DataFrame:
     """Trips touching one station by (src, dst, start hour), exported as CSV with a header."""
     out_dir = out_dir or scratch_path(spark, "station_hourly_traffic")
-    counts = T.hourly_traffic(valid_trips(spark, data_dir), station)
+    counts = T.hourly_traffic(valid_trips(spark, data_dir, "start_ts", "end_ts"), station)
     write_csv(counts, out_dir)
     return (spark.read.option("header", True).schema("src string, dst string, start_hour int, trips bigint")
             .csv(out_dir))
@@ -163,7 +168,7 @@ def station_hourly_traffic(spark: SparkSession, data_dir: str, station: str = DE
 def station_peak_hours(spark: SparkSession, data_dir: str,
                        station: str = DEFAULT_STATION) -> DataFrame:
     """Busiest arrival and departure hour at one station."""
-    return T.peak_hours(valid_trips(spark, data_dir), station)
+    return T.peak_hours(valid_trips(spark, data_dir, "start_ts", "end_ts"), station)
 
 
 def station_star(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION,
@@ -197,7 +202,7 @@ def bike_graph_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the station graph as CSV and Parquet, read both back and report its size and
     whether the CSV copy (cast back to the original types) equals the Parquet copy."""
     out_dir = out_dir or scratch_path(spark, "bike_graph_export")
-    g = trip_graph(spark, data_dir)
+    g = trip_graph(spark, data_dir, "start_ts", "end_ts", "duration")
     edges = g.edges.select("src", "dst", "trip_id", "start_ts", "end_ts", "duration")
     g = Graph(g.vertices, edges)
     pq = graph_roundtrip(g, f"{out_dir}/parquet", "parquet")
@@ -254,13 +259,13 @@ def station_links_both_directions(spark: SparkSession, data_dir: str) -> DataFra
 
 def station_fastest_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parallel trips collapsed to one edge per direction with the shortest duration."""
-    return (valid_trips(spark, data_dir).groupBy("src", "dst")
+    return (valid_trips(spark, data_dir, "duration").groupBy("src", "dst")
             .agg(F.min("duration").alias("min_duration"), F.count(F.lit(1)).alias("trips")))
 
 
 def station_weighted_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip hours leaving, entering and touching each station."""
-    g = trip_graph(spark, data_dir)
+    g = trip_graph(spark, data_dir, "duration")
     g = Graph(g.vertices, T.hours_weighted(g.edges))
     return weighted_degrees(g, "weight").withColumnRenamed("id", "station")
 
@@ -273,7 +278,7 @@ def station_label_propagation(spark: SparkSession, data_dir: str, max_iter: int
 
 def bike_relay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-bike, same-day two-hop chains a->b->c counted per station triple."""
-    return T.relay_chains(valid_trips(spark, data_dir))
+    return T.relay_chains(valid_trips(spark, data_dir, "bike_no", "start_ts", "end_ts"))
 
 
 def station_subgraph(spark: SparkSession, data_dir: str, landmark: str = "Bayside",
@@ -281,7 +286,7 @@ def station_subgraph(spark: SparkSession, data_dir: str, landmark: str = "Baysid
     """Short trips among the stations of one landmark area."""
     area = (load_table(spark, data_dir, "stations").where(F.col("landmark") == landmark)
             .select(F.col("name").alias("id")).distinct())
-    trips = valid_trips(spark, data_dir).where(F.col("duration") < max_duration)
+    trips = valid_trips(spark, data_dir, "duration").where(F.col("duration") < max_duration)
     kept = (trips.join(area.withColumnRenamed("id", "src"), "src", "left_semi")
             .join(area.withColumnRenamed("id", "dst"), "dst", "left_semi"))
     return kept.select("trip_id", "src", "dst", "duration")
@@ -325,7 +330,8 @@ def bike_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, distinct bikes used, and the average duration in minutes."""
     use_utc(spark)
     raw = load_table(spark, data_dir, "bike_trips")
-    typed = _valid(T.parse_trips(raw, extra=["subscriber_type"]).distinct())
+    typed = _valid(T.parse_trips(raw, extra=["subscriber_type"])).select(
+        "trip_id", "start_ts", "bike_no", "duration", "subscriber_type").distinct()
     return (typed.groupBy(F.to_date("start_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.count_if(F.col("subscriber_type") == "Subscriber").alias("subscriber_trips"),

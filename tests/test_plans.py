@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import bikes, flights, staff
+from quarry.plans import bikes, flights, shoppers, staff
 
 
 def plan_text(df, capsys) -> str:
@@ -34,3 +34,16 @@ def test_scans_read_only_needed_columns(spark, sf_small, capsys):
     text = plan_text(staff.staff_per_office(spark, sf_small), capsys)
     assert "ReadSchema: struct<airport_code:string,airport_name:string>" in text
     assert "contact_data" not in plan_text(flights.passengers_per_flight(spark, sf_small), capsys)
+
+
+def test_trip_jobs_read_only_their_columns(spark, sf_small):
+    """Columns a job does not use are neither read nor shuffled when copies are dropped."""
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    degrees = plan(bikes.station_degrees(spark, sf_small))
+    assert "start_station" in degrees and "bike_no" not in degrees and "zip" not in degrees
+    assert "duration" not in plan(bikes.same_day_round_trips(spark, sf_small))
+    shoppers_plan = plan(shoppers.daily_distinct_shoppers(spark, sf_small))
+    shuffled = [x for x in shoppers_plan.splitlines() if "HashAggregate(keys=" in x]
+    assert shuffled and not any("value#" in x for x in shuffled)
