@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
@@ -108,7 +109,7 @@ class WordBpe:
 @cache
 def _bpe(path: str) -> tuple[WordBpe, PieceEncoder]:
     bpe = WordBpe(path)
-    return bpe, PieceEncoder(lambda found: list(map(bpe.encode_piece, found)))
+    return bpe, PieceEncoder(lambda found: [array("i", bpe.encode_piece(x)).tobytes() for x in found])
 
 
 def encode_texts(df: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -120,7 +121,7 @@ def encode_texts(df: DataFrame, path: str, text: str = "text", ids: str = "ids")
         _, encode = _bpe(path)
         for batch in batches:
             for part in text_slices(batch, text):
-                found = [encode(t or "") for t in part.column(text).to_pylist()]
+                found = encode(part.column(text).to_pylist())
                 offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(offsets, np.concatenate(found))
                 yield pa.RecordBatch.from_arrays(

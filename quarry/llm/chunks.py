@@ -6,7 +6,7 @@ pieces in order. Pieces repeat, which makes one dictionary lookup per piece do f
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,29 +26,28 @@ def pieces(text: str) -> list[str]:
 
 
 class PieceEncoder:
-    """Ids of whole texts as int32 arrays. ``encode`` maps new pieces to lists of ids; at most
-    ``2 * cached`` pieces are remembered, those of late use."""
+    """Ids of whole texts as int32 arrays. ``encode`` maps new pieces to the bytes of their int32
+    ids; at most ``2 * cached`` pieces, and those of one call, are remembered, those of late use."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], cached: int = CACHED):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], cached: int = CACHED):
         self.encode, self.cached = encode, cached
         self.new: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> np.ndarray:
-        found = pieces(text)
-        if missing := set(found).difference(self.new):
-            if len(self.new) > self.cached:
-                self.old, self.new, missing = self.new, {}, set(found)
-            unknown = []
-            for piece in missing:
-                if (ids := self.old.get(piece)) is None:
-                    unknown.append(piece)
+    def __call__(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        found = [pieces(t or "") for t in texts]
+        if len(self.new) > self.cached:
+            self.old, self.new = self.new, {}
+        new, old, unknown = self.new, self.old, {}
+        for text in found:
+            for piece in set(text).difference(new):
+                if (ids := old.get(piece)) is None:
+                    unknown[piece] = None
                 else:
-                    self.new[piece] = ids
-            if unknown:
-                for piece, ids in zip(unknown, self.encode(unknown), strict=True):
-                    self.new[piece] = np.array(ids, np.int32).tobytes()
-        return np.frombuffer(b"".join(map(self.new.__getitem__, found)), np.int32)
+                    new[piece] = ids
+        if unknown:
+            new.update(zip(unknown, self.encode(list(unknown)), strict=True))
+        return [np.frombuffer(b"".join(map(new.__getitem__, x)), np.int32) for x in found]
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ stream a block starts. The frequencies lie beside the blocks.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from quarry.llm.batches import map_batches
 from quarry.llm.chunks import PieceEncoder, text_slices
@@ -28,16 +30,20 @@ from quarry.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
 END = 1
-#: A special token that keeps pieces apart when they are encoded in one call.
-BETWEEN = "<|startoftext|>"
+#: Pieces of ASCII and Latin-1 characters without apostrophes or the signs of special tokens, and
+#: their words once lower-cased: letters, single digits, runs of other signs.
+LATIN = re.compile("[!-&(-;=-{}~À-ÖØ-öø-ÿ]+")
+LATIN_WORD = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 PRECISION = 20
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
 MASK = np.uint64((1 << PRECISION) - 1)
 BITS = np.uint64(PRECISION)
 BLOCK_TOKENS = 1 << 18
-BLOCK = ("part int, seq int, first long, doc_ids binary, missing binary, lengths binary, "
-         "n_tokens long, checksum long, lanes int, states binary, words binary")
+_DOCUMENTS = ("part int, seq int, first long, doc_ids binary, missing binary, lengths binary, "
+              "n_tokens long, checksum long, ")
+PACKED = _DOCUMENTS + "ids binary"
+BLOCK = _DOCUMENTS + "lanes int, states binary, words binary"
 
 
 class Frequencies:
@@ -97,41 +103,113 @@ def decode_ids(n: int, lanes: int, states: np.ndarray, words: np.ndarray,
 
 @cache
 def _encoder(path: str) -> PieceEncoder:
-    from tokenizers import Tokenizer
+    """The library's encoding, with a short way for pieces of plain Latin characters.
 
-    library = Tokenizer.from_file(path)
-    mark, = library.encode(BETWEEN, add_special_tokens=False).ids
-
-    def encode(found: list[str]) -> list:
-        if any(BETWEEN in piece for piece in found):
-            return [x.ids for x in library.encode_batch_fast(found, add_special_tokens=False)]
-        ids = np.array(library.encode_batch_fast([BETWEEN.join(found)],
-                                                 add_special_tokens=False)[0].ids)
-        at = np.flatnonzero(ids == mark)
-        return [ids[a:b] for a, b in zip(np.r_[0, at + 1], np.r_[at, len(ids)], strict=True)]
+    Those need none of the library's normalizing and splitting by patterns, which take most of
+    its time: their words are told apart here, and each word's last token is marked as its end.
+    """
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+    library, words = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    words.normalizer = normalizers.Sequence([])
+    words.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.WhitespaceSplit(),
+        pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    ends = np.zeros(library.get_vocab_size(), bool)
+    ends[[i for token, i in library.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def encode(found: list[str]) -> list[bytes]:
+        split = [LATIN_WORD.findall(x.lower()) if LATIN.fullmatch(x) else None for x in found]
+        text = " ".join([" ".join(x) for x in split if x])
+        ids = np.array(words.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        after = np.cumsum([len(x) for x in split if x], dtype=np.int64)
+        stops = iter(((np.flatnonzero(ends[ids]) + 1) * 4)[after - 1].tolist())
+        others = iter(library.encode_batch_fast(
+            [x for x, plain in zip(found, split, strict=True) if not plain],
+            add_special_tokens=False))
+        raw, start, out = ids.tobytes(), 0, []
+        for plain in split:
+            if plain:
+                stop = next(stops)
+                out.append(raw[start:stop])
+                start = stop
+            else:
+                out.append(np.array(next(others).ids, np.int32).tobytes())
+        return out
 
     return PieceEncoder(encode)
 
 
-def _token_ids(batch: pa.RecordBatch, path: str) -> Iterator[tuple[pa.RecordBatch, list]]:
-    encode, end = _encoder(path), np.array([END], np.int32)
-    for part in text_slices(batch):
-        yield part, [np.concatenate([encode(t or ""), end]) for t in part.column("text").to_pylist()]
+def tokenized_blocks(docs: DataFrame, path: str, partitions: int) -> DataFrame:
+    """Blocks of whole documents in ascending ``doc_id`` order, their ids only packed so far."""
+    ordered = (docs.select("doc_id", "text").repartitionByRange(partitions, "doc_id")
+               .sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = _encoder(path), np.array([END], np.int32)
+        doc_ids: list[int | None] = []
+        lengths: list[int] = []
+        held: list[np.ndarray] = []
+        place = {"part": 0, "seq": 0, "first": 0}
+
+        def block() -> pa.RecordBatch:
+            ids = np.concatenate(held)
+            row = place | {
+                "doc_ids": np.array([d or 0 for d in doc_ids], np.int64).tobytes(),
+                "missing": np.array([d is None for d in doc_ids]).tobytes(),
+                "lengths": np.array(lengths, np.int64).tobytes(),
+                "n_tokens": len(ids), "checksum": zlib.crc32(ids.astype("<u4").tobytes()),
+                "ids": pack(ids)}
+            place["seq"] += 1
+            place["first"] += len(ids)
+            for x in (doc_ids, lengths, held):
+                x.clear()
+            return pa.RecordBatch.from_pylist([row], _arrow_schema(PACKED))
+
+        tokens = 0
+        for batch in batches:
+            for part in text_slices(batch):
+                place["part"] = part.column("part")[0].as_py()
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(),
+                                       encode(part.column("text").to_pylist()), strict=True):
+                    doc_ids.append(doc_id)
+                    lengths.append(len(ids) + 1)
+                    held += ids, end
+                    tokens += len(ids) + 1
+                    if tokens >= BLOCK_TOKENS:
+                        tokens = 0
+                        yield block()
+        if held:
+            yield block()
+
+    return map_batches(ordered, run, PACKED)
+
+
+def pack(ids: np.ndarray) -> bytes:
+    """Ids in two bytes each if they fit, else four, compressed."""
+    width = np.uint16 if ids.max(initial=0) < 1 << 16 else np.uint32
+    return pa.compress(ids.astype(width).tobytes(), codec="zstd", asbytes=True)
+
 
+def unpack(packed: bytes, n: int) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(packed), "zstd") as stream:
+        raw = stream.read()
+    return np.frombuffer(raw, f"u{len(raw) // n}")
 
-def count_tokens(docs: DataFrame, path: str) -> DataFrame:
-    """``token, n`` over all documents, end tokens included."""
+
+def count_tokens(blocks: DataFrame) -> DataFrame:
+    """``token, n`` over all blocks, end tokens included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for _, ids in _token_ids(batch, path):
-                found = np.bincount(np.concatenate(ids), minlength=len(total))
+            for n, packed in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                found = np.bincount(unpack(packed, n), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["token", "n"])
 
-    return (map_batches(docs.select("text"), run, "token long, n long")
+    return (map_batches(blocks.select("n_tokens", "ids"), run, "token long, n long")
             .groupBy("token").agg(F.sum("n").alias("n")))
 
 
@@ -139,51 +217,33 @@ def write_token_blocks(docs: DataFrame, path: str, out: str, partitions: int | N
     """Encode ``doc_id, text`` and write ``out``/blocks and ``out``/frequencies.
 
     Each document's ids end with id 1; a null or empty text has only that. Null ids come first,
-    and rows that repeat an id stay separate documents. The frequency table has a row per token
-    of the vocabulary at most, so it goes to every task.
+    and rows that repeat an id stay separate documents. Texts are tokenized once: their packed
+    ids stay on the executors' disks until the frequencies are known, and are made again where an
+    executor is lost. The frequency table has a row per token of the vocabulary at most, so it
+    goes to every task.
     """
     spark = docs.sparkSession
-    count_tokens(docs, path).coalesce(1).write.parquet(f"{out}/frequencies")
-    table = _frequencies(spark, out)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (docs.select("doc_id", "text").repartitionByRange(n, "doc_id")
-               .sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id()))
+    packed = tokenized_blocks(docs, path, n).persist(StorageLevel.DISK_ONLY)
+    count_tokens(packed).coalesce(1).write.parquet(f"{out}/frequencies")
+    table = _frequencies(spark, out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         f = Frequencies(*table.value)
-        held: list[tuple] = []
-        place = {"part": 0, "seq": 0, "first": 0}
+        for batch in batches:
+            for row in batch.to_pylist():
+                lanes, states, words = encode_ids(unpack(row.pop("ids"), row["n_tokens"]), f)
+                row |= {"lanes": lanes, "states": states.tobytes(), "words": words.tobytes()}
+                yield pa.RecordBatch.from_pylist([row], _arrow_schema(BLOCK))
 
-        def block() -> pa.RecordBatch:
-            ids = np.concatenate([x for _, x in held])
-            lanes, states, words = encode_ids(ids, f)
-            row = place | {
-                "doc_ids": np.array([d or 0 for d, _ in held], np.int64).tobytes(),
-                "missing": np.array([d is None for d, _ in held]).tobytes(),
-                "lengths": np.array([len(x) for _, x in held], np.int64).tobytes(),
-                "n_tokens": len(ids), "checksum": zlib.crc32(ids.astype("<u4").tobytes()),
-                "lanes": lanes, "states": states.tobytes(), "words": words.tobytes()}
-            place["seq"] += 1
-            place["first"] += len(ids)
-            held.clear()
-            return pa.RecordBatch.from_pylist([row], schema)
+    (map_batches(packed, run, BLOCK).write.option("compression", "none")
+     .parquet(f"{out}/blocks"))
+    packed.unpersist()
 
-        tokens = 0
-        for batch in batches:
-            for part, found in _token_ids(batch, path):
-                place["part"] = part.column("part")[0].as_py()
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), found, strict=True):
-                    held.append((doc_id, ids))
-                    tokens += len(ids)
-                    if tokens >= BLOCK_TOKENS:
-                        tokens = 0
-                        yield block()
-        if held:
-            yield block()
 
-    schema = pa.schema([(name, {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}[kind])
-                        for name, kind in map(str.split, BLOCK.split(", "))])
-    map_batches(ordered, run, BLOCK).write.option("compression", "none").parquet(f"{out}/blocks")
+def _arrow_schema(columns: str) -> pa.Schema:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, columns.split(", "))])
 
 
 def _frequencies(spark: SparkSession, out: str):

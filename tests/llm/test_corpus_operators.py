@@ -147,7 +147,8 @@ def library():
 
 
 ODD_TEXTS = ["", None, "ΟΔΟΣ İstanbul", "a<|endoftext|>b", "x\x1cy \x1f z", "It's we'LL 123 ½",
-             "日本語 テスト", "a\u0085b c", "\x00\x01", "😀👍🏽 ok", "a" * 3000, "'S 'T'"]
+             "日本語 テスト", "Ça-va?! ÀÉß2 a_b 12ab.C don't ÿ=x² §9 a×b",
+             "a\u0085b c", "\x00\x01", "😀👍🏽 ok", "a" * 3000, "'S 'T'"]
 
 
 def test_encoding_equals_the_library(spark, library):
