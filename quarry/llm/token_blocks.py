@@ -119,10 +119,11 @@ def _encoder(path: str) -> PieceEncoder:
     ends[[i for token, i in library.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(found: list[str]) -> list[bytes]:
-        split = [LATIN_WORD.findall(x.lower()) if LATIN.fullmatch(x) else None for x in found]
-        text = " ".join([" ".join(x) for x in split if x])
+        split = [" ".join(LATIN_WORD.findall(x.lower())) if LATIN.fullmatch(x) else ""
+                 for x in found]
+        text = " ".join(filter(None, split))
         ids = np.array(words.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-        after = np.cumsum([len(x) for x in split if x], dtype=np.int64)
+        after = np.cumsum([x.count(" ") + 1 for x in split if x], dtype=np.int64)
         stops = iter(((np.flatnonzero(ends[ids]) + 1) * 4)[after - 1].tolist())
         others = iter(library.encode_batch_fast(
             [x for x, plain in zip(found, split, strict=True) if not plain],
@@ -225,7 +226,7 @@ def write_token_blocks(docs: DataFrame, path: str, out: str, partitions: int | N
     spark = docs.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = tokenized_blocks(docs, path, n).persist(StorageLevel.DISK_ONLY)
-    count_tokens(packed).coalesce(1).write.parquet(f"{out}/frequencies")
+    count_tokens(packed).write.parquet(f"{out}/frequencies")
     table = _frequencies(spark, out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
