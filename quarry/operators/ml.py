@@ -177,9 +177,8 @@ def regression_metrics(pred: DataFrame, group: Sequence[str] = (), label: str =
     """RMSE and R-squared (1 - SSE / SST) per group from unrounded predictions, one pass."""
     err = F.col(prediction) - F.col(label)
     agg = pred.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"),
-                                   F.sum(F.col(label)).alias("s"),
-                                   F.sum(F.col(label) * F.col(label)).alias("ss"))
-    sst = F.col("ss") - F.col("s") * F.col("s") / F.col("n")
+                                   (F.var_pop(label) * F.count(label)).alias("sst"))
+    sst = F.col("sst")
     return agg.select(*group, "n", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
                       F.when(sst > 0, 1 - F.col("sse") / sst).alias("r2"))
 

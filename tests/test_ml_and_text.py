@@ -50,6 +50,15 @@ def test_tree_predictions_are_leaf_means(spark, sf_small):
     assert len(imp) == 7 and all(v >= 0 for v in imp) and sum(imp) == pytest.approx(1.0)
 
 
+def test_regression_metrics_keep_digits_of_large_labels(spark):
+    rows = [("a", 1e9 + x, 1e9 + x + e) for x, e in [(0, 0.5), (1, -0.5), (2, 0.5), (3, -0.5)]]
+    pred = spark.createDataFrame([*rows, ("b", 2.0, 3.0)], "g string, label double, prediction double")
+    got = {r["g"]: r for r in ml.regression_metrics(pred, ["g"]).collect()}
+    assert (got["a"]["n"], got["a"]["rmse"]) == (4, 0.5)
+    assert got["a"]["r2"] == pytest.approx(1 - 1 / 5)
+    assert (got["b"]["rmse"], got["b"]["r2"]) == (1.0, None)
+
+
 def test_imputation_keeps_doubles(spark, sf_small):
     rows = cars.car_mean_imputation(spark, sf_small).collect()
     known = [r["mpg"] for r in rows if r["mpg"] is not None and not np.isnan(r["mpg"])]
