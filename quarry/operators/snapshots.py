@@ -83,13 +83,13 @@ def latest_version(spark: SparkSession, path: str) -> int:
 
 
 def table_detail(spark: SparkSession, path: str) -> DataFrame:
-    """Location, version, data-file count and total size of the latest version, from the
-    scan's file metadata."""
+    """Location, version, data-file count and total size of the latest version. Files without
+    rows count too; only names and sizes are read."""
     v = latest_version(spark, path)
     location = f"{path.rstrip('/')}/v{v}"
-    files = (spark.read.parquet(location)
-             .select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s"))
-             .distinct())
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+             .option("recursiveFileLookup", "true").load(location)
+             .select(F.col("length").alias("s")))
     return files.agg(F.lit(location).alias("location"), F.lit(v).cast("bigint").alias("version"),
                      F.count(F.lit(1)).alias("num_files"),
                      F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("size_bytes"))

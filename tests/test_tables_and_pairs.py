@@ -143,3 +143,13 @@ def test_compare_copies_is_an_exact_multiset_check(spark):
     assert compare_copies({"a": a, "b": fewer}).first()["matches"] is False
     moved = spark.createDataFrame([(1, None), (2, None), (2, "x")], "k int, v string")
     assert compare_copies({"a": a, "b": moved}).first()["matches"] is False
+
+
+def test_table_detail_counts_files_without_rows(spark, tmp_path):
+    path = str(tmp_path / "t")
+    snapshots.write_snapshot(spark.range(0), path, "CREATE")
+    files = list((tmp_path / "t").glob("v*/*.parquet"))
+    detail = snapshots.table_detail(spark, path).first()
+    assert len(files) >= 1
+    assert (detail["num_files"], detail["size_bytes"]) == (
+        len(files), sum(f.stat().st_size for f in files))
