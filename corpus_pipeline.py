@@ -18,6 +18,9 @@ from quarry.llm.near_duplicates import documents_without_near_duplicates
 from quarry.llm.repeated_text import documents_without_repeats
 from quarry.session import stage_table
 
+#: Percent of their shingles that near copies share at least.
+NEAR_COPY = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or in no language of the corpus."""
@@ -26,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return documents_without_near_duplicates(docs)
+    return documents_without_near_duplicates(docs, NEAR_COPY)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

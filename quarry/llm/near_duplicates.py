@@ -1,7 +1,7 @@
 """Near-duplicate documents by a chosen-path similarity join.
 
-Documents are linked when the Jaccard likeness of their distinct five-word shingles is 0.85 or
-more, and grouped by following links. Candidates come from independent trees (Christiani, Pagh
+Documents are linked when the Jaccard likeness of their distinct five-word shingles reaches a
+limit (0.85 unless the caller sets another), and grouped by following links. Candidates come from independent trees (Christiani, Pagh
 and Sivertsen, 2018): a tree sends each document down branches named by selected minwise tokens,
 which like documents share; nodes that stay large branch again, small ones are compared
 exhaustively. Every link is then confirmed on the full shingle sets.
@@ -32,21 +32,39 @@ from quarry.operators.graph.algorithms import connected_components
 from quarry.operators.graph.model import Graph
 from quarry.session import stage_table
 
-#: Percent of the union that two sets share at least.
+#: Percent of the union that two sets share at least, if the caller does not say.
 LIKENESS = 85
-#: A pair is in one node of a tree with probability 0.83 or more, so eight trees miss about
-#: one link in a million.
-TREES = 8
+#: Share of the links just at the limit that the trees may miss.
+MISSED = 1e-6
 COORDINATES = 128
 #: Documents of a node that are compared exhaustively, and how often larger nodes branch.
 NODE = 1024
 DEPTH = 3
-#: Sketches that agree in fewer coordinates (0.85 less four standard deviations) are not linked.
-LEAST_AGREEMENT = int(COORDINATES * 0.72)
 
 _FACTORS = np.random.default_rng(85).integers(1, 1 << 64, COORDINATES, np.uint64) | np.uint64(1)
 
 
+def trees_for(likeness: int) -> int:
+    """How many trees find all but ``MISSED`` of the pairs with a likeness of ``likeness`` percent.
+
+    Such a pair shares its first branch with that probability, and at each further level at least
+    one of two.
+    """
+    alike = likeness / 100
+    found = alike * (1 - (1 - alike) ** 2) ** DEPTH
+    for trees in range(1, COORDINATES // (1 + 2 * DEPTH) + 1):
+        if (1 - found) ** trees <= MISSED:
+            return trees
+    raise ValueError(f"{COORDINATES} minwise tokens are too few for a likeness of {likeness}%")
+
+
+def least_agreement(likeness: int) -> int:
+    """Coordinates in which the sketches of a link agree: the likeness less four standard
+    deviations."""
+    alike = likeness / 100
+    return int(COORDINATES * alike - 4 * (COORDINATES * alike * (1 - alike)) ** 0.5)
+
+
 def minwise(hashes: np.ndarray) -> np.ndarray:
     """The smallest value of a set under each of ``COORDINATES`` hash functions."""
     least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
@@ -56,14 +74,14 @@ def minwise(hashes: np.ndarray) -> np.ndarray:
     return mix(least)
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, trees: int) -> DataFrame:
     """``doc_id, n_shingles, set_a, set_b, nodes, sketch`` of every document.
 
     ``set_a`` and ``set_b`` together identify the shingle set, ``nodes`` are the document's first
     branches, one per tree, and ``sketch`` holds 8 bits of each minwise token.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = np.arange(TREES, dtype=np.uint64)
+        salts = np.arange(trees, dtype=np.uint64)
         for batch in batches:
             for part in text_slices(batch):
                 rows = []
@@ -74,7 +92,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                     least = minwise(s)
                     keys = (mix(s + np.uint64(1)).sum(), mix(s ^ np.uint64(0x5555)).sum())
                     rows.append((len(s), *(int(k.view(np.int64)) for k in keys),
-                                 mix(least[:TREES] + trees).view(np.int64).tolist(),
+                                 mix(least[:trees] + salts).view(np.int64).tolist(),
                                  (least & np.uint64(255)).astype(np.uint8).tobytes()))
                 columns = zip(*rows, strict=True)
                 kinds = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()
@@ -95,14 +113,14 @@ def _sized(rows: DataFrame) -> DataFrame:
     return rows.join(large, "node", "left")
 
 
-def _branch(rows: DataFrame, level: int) -> DataFrame:
+def _branch(rows: DataFrame, level: int, trees: int) -> DataFrame:
     """Send the members of a node down two branches each, by tokens not used before."""
-    tokens = [TREES + 2 * level + 1, TREES + 2 * level + 2]
+    tokens = [trees + 2 * level + 1, trees + 2 * level + 2]
     return rows.select("id", "sketch", F.explode(F.array(*[
         F.xxhash64("node", F.lit(t), F.substring("sketch", t, 1)) for t in tokens])).alias("node"))
 
 
-def tree_nodes(sets: DataFrame) -> DataFrame:
+def tree_nodes(sets: DataFrame, trees: int) -> DataFrame:
     """``group, id, sketch``: the groups of documents to compare exhaustively."""
     rows = _sized(sets.select("id", "sketch", F.explode("nodes").alias("node")))
     small = rows.where("members is null")
@@ -110,7 +128,7 @@ def tree_nodes(sets: DataFrame) -> DataFrame:
         large = rows.where("members is not null")
         if large.isEmpty():
             break
-        rows = _sized(stage_table(_branch(large, level), "tree-nodes"))
+        rows = _sized(stage_table(_branch(large, level, trees), "tree-nodes"))
         small = small.unionByName(rows.where("members is null"))
     else:
         small = small.unionByName(rows.where("members is not null"))
@@ -157,8 +175,10 @@ def _merge(label: np.ndarray, a: int, b: int) -> None:
     label[label == max(label[a], label[b])] = min(label[a], label[b])
 
 
-def candidate_clusters(nodes: DataFrame) -> DataFrame:
+def candidate_clusters(nodes: DataFrame, likeness: int) -> DataFrame:
     """``cluster, id``: documents of one group whose sketches chain them together."""
+    least = least_agreement(likeness)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple[np.ndarray, np.ndarray]] = []
         for group in by_group(batches, "group"):
@@ -167,7 +187,7 @@ def candidate_clusters(nodes: DataFrame) -> DataFrame:
                                  for s in group.column("sketch")])
             label = np.arange(len(ids))
             for i in range(1, len(ids)):
-                for j in np.flatnonzero(agreement(sketches, i) >= LEAST_AGREEMENT):
+                for j in np.flatnonzero(agreement(sketches, i) >= least):
                     if label[i] != label[j]:
                         _merge(label, i, j)
             for root in np.flatnonzero(np.bincount(label, minlength=len(ids)) > 1):
@@ -190,20 +210,22 @@ def _pairs(rows: list[tuple[np.ndarray, np.ndarray]], *names: str) -> pa.RecordB
     return pa.RecordBatch.from_arrays(columns, list(names))
 
 
-def linked(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted sets are alike enough."""
-    if 100 * min(len(a), len(b)) < LIKENESS * max(len(a), len(b)):
+def linked(a: np.ndarray, b: np.ndarray, likeness: int) -> bool:
+    """Whether two sorted sets share ``likeness`` percent of their union."""
+    if 100 * min(len(a), len(b)) < likeness * max(len(a), len(b)):
         return False
     both = np.sort(np.concatenate([a, b]), kind="stable")
     shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * shared >= LIKENESS * (len(a) + len(b) - shared)
+    return 100 * shared >= likeness * (len(a) + len(b) - shared)
 
 
-def confirmed_links(clusters: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed_links(clusters: DataFrame, docs: DataFrame, likeness: int) -> DataFrame:
     """``src, dst``: links that connect what is connected within each cluster.
 
     Two documents already connected by confirmed links are not compared again.
     """
+    least = least_agreement(likeness)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in by_group(batches, "cluster"):
             ids, links = group.column("id").to_numpy(), []
@@ -212,9 +234,9 @@ def confirmed_links(clusters: DataFrame, docs: DataFrame) -> DataFrame:
             label = np.arange(len(ids))
             for i in range(1, len(ids)):
                 agree = agreement(sketches, i)
-                near = np.flatnonzero(agree >= LEAST_AGREEMENT)
+                near = np.flatnonzero(agree >= least)
                 for j in near[np.argsort(-agree[near], kind="stable")]:
-                    if label[i] != label[j] and linked(sets[i], sets[j]):
+                    if label[i] != label[j] and linked(sets[i], sets[j], likeness):
                         _merge(label, i, j)
                         links.append((ids[i], ids[j]))
             if links:
@@ -227,21 +249,24 @@ def confirmed_links(clusters: DataFrame, docs: DataFrame) -> DataFrame:
     return map_batches(ordered.select("cluster", "id", "text"), run, "src long, dst long").distinct()
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
+def near_duplicate_components(docs: DataFrame, likeness: int = LIKENESS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every row of ``doc_id, text``.
 
+    Documents that share ``likeness`` percent of their shingles or more are linked.
+
     ``component_id`` is the smallest id that links lead to; the document with that id is kept. A
     text without words is linked with nothing. A row without an id is kept, and has a component
     only if its shingle set is that of another document. Rows that repeat an id are one document.
     """
-    sketched = stage_table(sketch_documents(docs), "sketches")
+    trees = trees_for(likeness)
+    sketched = stage_table(sketch_documents(docs, trees), "sketches")
     sets = stage_table(sketched.where("n_shingles > 0 and doc_id is not null")
                        .groupBy("set_a", "set_b")
                        .agg(F.min_by(F.struct("doc_id", "nodes", "sketch"), "doc_id").alias("x"))
                        .select("set_a", "set_b", F.col("x.doc_id").alias("id"), "x.nodes",
                                "x.sketch"), "shingle-sets")
-    clusters = stage_table(candidate_clusters(tree_nodes(sets)), "clusters")
-    links = stage_table(confirmed_links(clusters, docs), "links")
+    clusters = stage_table(candidate_clusters(tree_nodes(sets, trees), likeness), "clusters")
+    links = stage_table(confirmed_links(clusters, docs, likeness), "links")
     ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     groups = connected_components(Graph(ends, links))
     named = (sets.select("set_a", "set_b", "id").join(groups, "id", "left")
@@ -259,8 +284,8 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_components(read_documents(spark, data_dir))
 
 
-def documents_without_near_duplicates(docs: DataFrame) -> DataFrame:
+def documents_without_near_duplicates(docs: DataFrame, likeness: int = LIKENESS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group."""
-    dropped = stage_table(near_duplicate_components(docs).where("not kept")
+    dropped = stage_table(near_duplicate_components(docs, likeness).where("not kept")
                           .select(F.col("doc_id").alias("__dropped")).distinct(), "dropped")
     return docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")

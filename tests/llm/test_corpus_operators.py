@@ -238,6 +238,17 @@ def test_large_nodes_lose_no_link(docs, monkeypatch):
     assert got == want
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    tokens = words(random.Random(11), 120).split()
+    copy = [*tokens[:30], "changed", *tokens[31:80], "changed", *tokens[81:]]
+    a, b = shingles(" ".join(tokens)), shingles(" ".join(copy))
+    assert 80 <= 100 * len(a & b) / len(a | b) < 85
+    docs = spark.createDataFrame([(i, " ".join(t), "aa", "s1", 0)
+                                  for i, t in enumerate([tokens, copy])], SCHEMA)
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
+    assert near_duplicates.near_duplicate_components(docs).where("kept").count() == 2
+
+
 def without_repeats(rows: list[tuple]) -> dict[int, bytes]:
     seen, out = set(), {}
     for i, text in sorted((r[0], (r[1] or "").encode()) for r in rows):
