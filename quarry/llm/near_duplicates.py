@@ -114,15 +114,17 @@ def _sized(rows: DataFrame) -> DataFrame:
 
 
 def _branch(rows: DataFrame, level: int, trees: int) -> DataFrame:
-    """Send the members of a node down two branches each, by tokens not used before."""
-    tokens = [trees + 2 * level + 1, trees + 2 * level + 2]
-    return rows.select("id", "sketch", F.explode(F.array(*[
-        F.xxhash64("node", F.lit(t), F.substring("sketch", t, 1)) for t in tokens])).alias("node"))
+    """Send the members of a node down two branches each, by tokens that no other level or tree
+    uses: a pair that one tree parts is then no likelier to be parted by the next."""
+    first = trees + 2 * (DEPTH * F.col("tree") + level) + 1
+    return rows.select("id", "sketch", "tree", F.explode(F.array(*[
+        F.xxhash64("node", t, F.substring("sketch", t, F.lit(1))) for t in (first, first + 1)]))
+        .alias("node"))
 
 
 def tree_nodes(sets: DataFrame, trees: int) -> DataFrame:
     """``group, id, sketch``: the groups of documents to compare exhaustively."""
-    rows = _sized(sets.select("id", "sketch", F.explode("nodes").alias("node")))
+    rows = _sized(sets.select("id", "sketch", F.posexplode("nodes").alias("tree", "node")))
     small = rows.where("members is null")
     for level in range(DEPTH):
         large = rows.where("members is not null")

@@ -249,6 +249,18 @@ def test_pipeline_drops_copies_that_share_four_fifths(spark):
     assert near_duplicates.near_duplicate_components(docs).where("kept").count() == 2
 
 
+def test_lone_pairs_among_texts_of_one_template_are_linked(spark, monkeypatch):
+    rng = random.Random(12)
+    template = words(rng, 160)
+    rows = []
+    for i in range(0, 400, 2):
+        shared = f"{template} {words(rng, 25)}"
+        rows += [(i + j, f"{shared} {words(rng, 15)}", None, None, 0) for j in range(2)]
+    monkeypatch.setattr(near_duplicates, "NODE", 100)
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def without_repeats(rows: list[tuple]) -> dict[int, bytes]:
     seen, out = set(), {}
     for i, text in sorted((r[0], (r[1] or "").encode()) for r in rows):
