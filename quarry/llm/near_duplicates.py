@@ -18,6 +18,7 @@ What keeps the work in proportion to the input:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from quarry.session import stage_table
 
 #: Percent of the union that two sets share at least, if the caller does not say.
 LIKENESS = 85
-#: Share of the links just at the limit that the trees may miss.
+#: Share of the links just at the limit that the trees may miss, and as many the sketches.
 MISSED = 1e-6
 COORDINATES = 128
 #: Documents of a node that are compared exhaustively, and how often larger nodes branch.
@@ -59,10 +60,13 @@ def trees_for(likeness: int) -> int:
 
 
 def least_agreement(likeness: int) -> int:
-    """Coordinates in which the sketches of a link agree: the likeness less four standard
-    deviations."""
-    alike = likeness / 100
-    return int(COORDINATES * alike - 4 * (COORDINATES * alike * (1 - alike)) ** 0.5)
+    """Coordinates in which the sketches of all but ``MISSED`` of the links agree at least."""
+    alike, below = likeness / 100, 0.0
+    for agree in range(COORDINATES):
+        below += comb(COORDINATES, agree) * alike ** agree * (1 - alike) ** (COORDINATES - agree)
+        if below > MISSED:
+            return agree
+    return COORDINATES
 
 
 def minwise(hashes: np.ndarray) -> np.ndarray:

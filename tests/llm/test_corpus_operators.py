@@ -7,6 +7,8 @@ import os
 import random
 import zlib
 from collections import Counter
+from fractions import Fraction
+from math import comb
 
 import numpy as np
 import pytest
@@ -261,6 +263,13 @@ def test_lone_pairs_among_texts_of_one_template_are_linked(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(400)}
 
 
+@pytest.mark.parametrize("likeness", [80, 85])
+def test_sketches_miss_one_link_in_a_million_at_most(likeness):
+    n, least = near_duplicates.COORDINATES, near_duplicates.least_agreement(likeness)
+    chance = Fraction(likeness, 100)
+    assert sum(comb(n, k) * chance ** k * (1 - chance) ** (n - k) for k in range(least)) <= 1e-6
+
+
 def without_repeats(rows: list[tuple]) -> dict[int, bytes]:
     seen, out = set(), {}
     for i, text in sorted((r[0], (r[1] or "").encode()) for r in rows):
