@@ -2,7 +2,8 @@
 
 Texts are TF-IDF vectors over words that mark toxic examples. A text's nearest examples by exact
 cosine vote on its score, each with the square of its similarity, and are returned as evidence.
-The examples lie in an inverted index of blocks that know each term's largest weight, so blocks
+What share of votes means what chance of being toxic is learned from the examples themselves, each
+scored by the others. The examples lie in an inverted index of blocks that know each term's largest weight, so blocks
 that cannot hold a nearer example are skipped.
 
 A word counts only if its likelihood ratio makes chance an unlikely reason, since such a word
@@ -89,6 +90,20 @@ def vector(text: str | None, idf: dict[bytes, float], place: dict[bytes, int]) -
     return {t: x / length for t, x in weights.items()}
 
 
+def rising_rates(scores: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and the toxic share at each: the non-decreasing function nearest to the labels."""
+    levels, at = np.unique(scores, return_inverse=True)
+    blocks: list[tuple[float, float, float, float]] = []
+    for level, hits, n in zip(levels, np.bincount(at, toxic), np.bincount(at), strict=True):
+        first = level
+        while blocks and blocks[-1][2] * n >= hits * blocks[-1][3]:
+            first, _, more, others = blocks.pop()
+            hits, n = hits + more, n + others
+        blocks.append((first, level, hits, n))
+    return (np.array([x for a, b, _, _ in blocks for x in (a, b)]),
+            np.array([hits / n for _, _, hits, n in blocks for _ in range(2)]))
+
+
 class ExampleIndex:
     """Examples in blocks, with each term's postings and its largest weight per block."""
 
@@ -98,7 +113,7 @@ class ExampleIndex:
         labels = np.array([toxic for _, toxic, v in examples])
         self.base = float(labels.mean()) if len(labels) else 0.0
         without = np.array([toxic for _, toxic, v in examples if not v])
-        #: Score of texts with no marking word: the toxic share among such examples.
+        #: Votes for texts with no marking word: the toxic share among such examples.
         self.unmarked = float((without.sum() + PRIOR * self.base) / (len(without) + PRIOR))
         # Examples with the same strongest term lie together, which keeps block bounds tight.
         marked = sorted((x for x in examples if x[2]),
@@ -117,6 +132,23 @@ class ExampleIndex:
             np.maximum.at(bounds, docs // BLOCK, weights)
             edges = np.searchsorted(docs, np.arange(self.blocks + 1) * BLOCK)
             self.postings[term] = docs % BLOCK, weights, bounds, edges
+        left_out = [self._votes(*self._others(i, x[2])) for i, x in enumerate(marked)]
+        self.votes, self.rates = rising_rates(
+            np.array(left_out + [self.unmarked] * len(without)), np.r_[self.toxic, without]
+        ) if examples else (np.zeros(1), np.zeros(1))
+
+    def _others(self, i: int, weights: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of example ``i`` without itself."""
+        found, near = self.nearest(weights, NEIGHBOURS + 1)
+        other = found != i
+        return found[other][:NEIGHBOURS], near[other][:NEIGHBOURS]
+
+    def _votes(self, found: np.ndarray, near: np.ndarray) -> float:
+        """Toxic share of the votes of the nearest examples."""
+        if not len(found):
+            return self.unmarked
+        votes = near ** 2
+        return float((votes @ self.toxic[found] + PRIOR * self.base) / (votes.sum() + PRIOR))
 
     def nearest(self, query: dict[int, float], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples that share a term, ties to the
@@ -141,13 +173,10 @@ class ExampleIndex:
         return found, scores
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Toxicity from 0 to 1, and the ids of the three nearest examples."""
+        """Chance that the text is toxic, and the ids of the three nearest examples."""
         found, near = self.nearest(vector(text, self.idf, self.place))
-        if not len(found):
-            return self.unmarked, []
-        votes = near ** 2
-        score = (votes @ self.toxic[found] + PRIOR * self.base) / (votes.sum() + PRIOR)
-        return float(min(1.0, score)), self.ids[found[:3]].tolist()
+        score = np.interp(self._votes(found, near), self.votes, self.rates)
+        return float(score), self.ids[found[:3]].tolist()
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, limit: int = EXAMPLES) -> ExampleIndex:

@@ -308,6 +308,14 @@ def test_nearest_examples_equal_brute_force():
         assert near.tolist() == pytest.approx(want) and len({*found.tolist()}) == len(found)
 
 
+def test_toxicity_scores_are_observed_rates():
+    """An invented word marks 100 examples, of which 80 are toxic, but not the nearest ones."""
+    index = toxicity.ExampleIndex({b"zzgrk": 1.0}, [(i, int(i >= 20), {0: 1.0}) for i in range(100)]
+                                  + [(i, 0, {}) for i in range(100, 300)])
+    assert index.score("zzgrk")[0] == pytest.approx(0.8)
+    assert index.score("other")[0] == 0
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Two invented words mark the toxic rows; no real insult is needed."""
     rng = random.Random(7)
