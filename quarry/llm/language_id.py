@@ -6,7 +6,8 @@ is rejected if even that is far above what the language's own texts show.
 
 Text is lower-cased and every run of other characters than letters becomes one space. A 4-gram
 is one 64-bit number (16 bits a character). Each order of the model is a sorted array of grams
-with one column of log probabilities per language, looked up by binary search.
+with one column of log probabilities per language, looked up by binary search. The models hold
+every gram of the labelled texts, so they grow with these and must fit the memory of a task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
@@ -26,8 +27,6 @@ from quarry.llm.columns import in_training_part, read_documents
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Grams that all languages' models keep together; the rarest go first. This bounds their size.
-MODEL_GRAMS = 1 << 20
 #: Nats per character above a language's usual cross-entropy at which a text is rejected.
 MARGIN = 1.0
 UNKNOWN = "und"
@@ -91,21 +90,6 @@ def count_grams(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
-def frequent_grams(counts: DataFrame, limit: int = MODEL_GRAMS) -> DataFrame:
-    """Each language's most frequent grams, as many as fit its equal share of ``limit``.
-
-    The limit is a count threshold found from how many grams have each count, so no language's
-    grams are sorted in one task.
-    """
-    levels = counts.groupBy("lang", "n").agg(F.count(F.lit(1)).alias("grams"))
-    share = F.lit(limit) / F.count(F.lit(1)).over(Window.partitionBy())
-    langs = counts.select("lang").distinct().select("lang", share.alias("share"))
-    w = Window.partitionBy("lang").orderBy(F.desc("n"))
-    least = (levels.withColumn("upto", F.sum("grams").over(w)).join(langs, "lang")
-             .where("upto <= share").groupBy("lang").agg(F.min("n").alias("least")))
-    return counts.join(least, "lang").where("n >= least").drop("least")
-
-
 class LanguageModels:
     """Kneser-Ney models of several languages over shared, sorted gram tables."""
 
@@ -182,7 +166,7 @@ class LanguageModels:
 
 def learn_languages(docs: DataFrame) -> LanguageModels | None:
     """Models of every language in ``text, lang``; None if no row has both a letter and a name."""
-    counts = frequent_grams(count_grams(docs.where("text is not null and lang is not null")))
+    counts = count_grams(docs.where("text is not null and lang is not null"))
     table = counts.toPandas()
     if table.empty:
         return None

@@ -335,6 +335,16 @@ def test_toxicity_on_held_out_rows(spark):
     assert {r["score"] for r in toxicity.score_toxicity(df, empty).collect()} == {0.0}
 
 
+def test_language_with_a_large_alphabet_keeps_its_model(spark):
+    """Made-up text of 600,000 random ideographs, in which hardly any 4-gram occurs twice."""
+    rng = random.Random(10)
+    many = "".join(chr(0x4E00 + rng.randrange(20_000)) for _ in range(600_000))
+    df = spark.createDataFrame([(many, "many"), (words(rng, 200), "few")], "text string, lang string")
+    models = language_id.learn_languages(df)
+    names, _, rejected = models.predict([many[:500], words(rng, 50)])
+    assert names == ["many", "few"] and not rejected.any()
+
+
 def test_languages_on_held_out_rows(spark):
     rng = random.Random(9)
     rows = [(i, words(rng, 40, "abcde" if i % 2 else "defgé"), "odd" if i % 2 else "even")
