@@ -6,12 +6,14 @@ from quarry.operators.graph.algorithms import (
     clustering_coefficients,
     connected_components,
     degrees,
+    earliest_arrivals,
     label_propagation,
     landmark_distances,
     pagerank,
     shortest_paths_between,
     strongly_connected_components,
     top_by_degree,
+    top_links,
     triangle_counts,
     weighted_degrees,
 )
@@ -45,11 +47,11 @@ from quarry.operators.graph.patterns import (
 
 __all__ = [
     "Graph", "add_edges", "all_pairs_paths", "bfs_paths", "build_graph", "cast_like", "clustering_coefficients",
-    "collapse_edges", "connected_components", "degrees", "detach_delete", "edge_label_counts",
+    "collapse_edges", "connected_components", "degrees", "detach_delete", "earliest_arrivals", "edge_label_counts",
     "filter_graph", "find_pattern", "graph_from_edges", "graph_roundtrip", "graph_size",
     "label_propagation", "landmark_distances", "mutual_friends", "neighbors", "pagerank",
     "reciprocal_pairs", "remove_edges", "set_properties", "shared_target",
     "shortest_paths_between", "strongly_connected_components", "to_directed", "to_undirected",
-    "top_by_degree", "triangle_counts", "triplets", "upsert_vertices", "vertex_ids_with",
+    "top_by_degree", "top_links", "triangle_counts", "triplets", "upsert_vertices", "vertex_ids_with",
     "weighted_degrees",
 ]

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from quarry.operators.graph.iterate import NoConvergence, RoundState, materialize, truncate
 from quarry.operators.graph.model import Graph
+from quarry.session import stage_table
 
 
 def _ids(g: Graph) -> DataFrame:
@@ -74,6 +75,48 @@ def top_by_degree(g: Graph, k: int = 10, label: str | None = None,
     return d.orderBy(F.col("degree").desc(), F.col("id").asc()).limit(k)
 
 
+def top_links(edges: DataFrame, k: int = 10) -> DataFrame:
+    """For each ordered pair of vertex labels that an edge joins, the ``k`` vertices of the first
+    with the most edges to vertices of the other: ``label, other_label, rank, id, links``.
+
+    ``edges`` carry the labels of both ends as ``src_label`` and ``dst_label``; directions are
+    ignored and ties go by id. Spark keeps only the first ``k`` of each pair and task before it
+    brings them together, so no task ranks all vertices of a label.
+    """
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("src_label").alias("label"), F.col("dst_label").alias("other_label"), F.col("src").alias("id")),
+        F.struct(F.col("dst_label").alias("label"), F.col("src_label").alias("other_label"), F.col("dst").alias("id")),
+    )).alias("e")).select("e.*")
+    links = ends.groupBy("label", "other_label", "id").agg(F.count(F.lit(1)).alias("links"))
+    most = Window.partitionBy("label", "other_label").orderBy(F.col("links").desc(), "id")
+    return (links.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k)
+            .select("label", "other_label", "rank", "id", "links"))
+
+
+# -- searches in time -------------------------------------------------------------------------
+
+def earliest_arrivals(hops: DataFrame, origin: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """How soon each vertex can be reached over edges that run at set times: ``id, arrival``.
+
+    ``hops`` has ``src, dst, departs, arrives``; an edge can be taken by whoever is at ``src`` by
+    its departure. ``origin`` has the vertices and times to start from. Each round extends the
+    arrivals that the last one improved by one edge, until none improves. Arrivals are written
+    between rounds, so Spark knows their size and broadcasts them only while they are small.
+    """
+    hops = stage_table(hops.where(F.col("departs") >= origin.agg(F.min("arrival")).scalar()), "timed-edges")
+    reached = stage_table(origin.withColumn("improved", F.lit(True)), "arrivals")
+    for _ in range(max_rounds):
+        found = (hops.join(reached.where("improved"), F.col("src") == F.col("id"))
+                 .where(F.col("departs") >= F.col("arrival"))
+                 .groupBy(F.col("dst").alias("id")).agg(F.min("arrives").alias("found")))
+        better = F.coalesce(F.col("found") < F.col("arrival"), F.col("arrival").isNull())
+        reached = stage_table(reached.drop("improved").join(found, "id", "full_outer").select(
+            "id", F.least("arrival", "found").alias("arrival"), better.alias("improved")), "arrivals")
+        if reached.where("improved").isEmpty():
+            return reached.drop("improved")
+    raise NoConvergence(f"arrivals still improve after {max_rounds} rounds")
+
+
 # -- triangles and clustering -----------------------------------------------------------------
 
 def triangle_counts(g: Graph) -> DataFrame:

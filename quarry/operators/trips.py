@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import running_totals
 
 
 def parse_trips(raw: DataFrame, fmt: str = "M/d/yyyy H:mm", extra: Sequence[str] = ()) -> DataFrame:
@@ -92,6 +93,13 @@ def least_connected(trips: DataFrame) -> DataFrame:
         .select("station", "degree", "neighbors")
 
 
+def least_linked(trips: DataFrame) -> DataFrame:
+    """The station that shares trips with the fewest other stations, but at least one (ties by
+    name ascending), with their number."""
+    return (station_touch_counts(trips).where(F.col("neighbors") > 0)
+            .orderBy("neighbors", "station").limit(1).select("station", "neighbors"))
+
+
 def hourly_traffic(trips: DataFrame, station: str) -> DataFrame:
     """Trips touching ``station`` counted by (src, dst, hour of start). The station filter is a
     plain predicate, so it runs before any shuffle."""
@@ -174,3 +182,59 @@ def hours_weighted(trips: DataFrame, weight: str = "duration", scale: float = 36
 def touching(trips: DataFrame, stations: Sequence[str]) -> DataFrame:
     """Trips with either end in ``stations``."""
     return trips.where(F.col("src").isin(list(stations)) | F.col("dst").isin(list(stations)))
+
+
+def with_next_trip(trips: DataFrame, *columns: str) -> DataFrame:
+    """Add ``next_<column>`` of the same bike's next trip (null after its last), by start and id."""
+    by_start = Window.partitionBy("bike_no").orderBy("start_ts", "trip_id")
+    return trips.select("*", *[F.lead(c).over(by_start).alias(f"next_{c}") for c in columns])
+
+
+def relocations(trips: DataFrame) -> DataFrame:
+    """How often bikes were moved from the terminal where a trip ended to another one where their
+    next trip began. Trips without one of the two terminals count as no move."""
+    return (with_next_trip(trips, "start_terminal")
+            .where(F.col("next_start_terminal") != F.col("end_terminal"))
+            .groupBy(F.col("end_terminal").alias("from_terminal"),
+                     F.col("next_start_terminal").alias("to_terminal"))
+            .agg(F.count(F.lit(1)).alias("relocations")))
+
+
+def parked_bikes(trips: DataFrame) -> DataFrame:
+    """How many bikes stood at each terminal after every change: ``terminal, at, change, bikes``.
+
+    A bike stands where its trip ended until its next trip starts, wherever that is. The running
+    counts are taken over ranges of (terminal, time), so a busy terminal is counted by many tasks.
+    """
+    stays = with_next_trip(trips, "start_ts").where(
+        F.col("end_terminal").isNotNull()
+        & (F.col("next_start_ts").isNull() | (F.col("next_start_ts") > F.col("end_ts"))))
+    changes = stays.select(F.col("end_terminal").alias("terminal"), F.explode(F.array(
+        F.struct(F.col("end_ts").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("next_start_ts").alias("at"), F.lit(-1).alias("change")))).alias("c"))
+    changes = (changes.select("terminal", "c.*").where(F.col("at").isNotNull())
+               .groupBy("terminal", "at").agg(F.sum("change").alias("change")))
+    running = running_totals(changes, [F.col("terminal"), F.col("at")], ["change"])
+    # The running total goes on from one terminal to the next: take off what came before.
+    first = running.groupBy("terminal").agg(F.min(F.struct(
+        "at", (F.col("change_cum") - F.col("change")).alias("before"))).alias("first"))
+    return running.join(first, "terminal").select(
+        "terminal", "at", "change", (F.col("change_cum") - F.col("first.before")).alias("bikes"))
+
+
+def parking_peaks(parked: DataFrame, capacity: DataFrame, until: Column) -> DataFrame:
+    """Per terminal of ``capacity`` (``terminal, docks``): the most bikes it held, since when, and
+    the minutes during which it held more than it has docks, up to the time ``until``."""
+    end = F.unix_seconds("until")
+    clipped = F.least(F.unix_seconds("at"), end)
+    over, was_over = F.col("bikes") > F.col("docks"), F.col("bikes") - F.col("change") > F.col("docks")
+    # Time over capacity: ends of such times less their starts; one that goes on ends at ``until``.
+    seconds = F.when(over & ~was_over, end - clipped).when(
+        ~over & was_over, clipped - end).otherwise(0)
+    return (parked.join(F.broadcast(capacity), "terminal").withColumn("until", until)
+            .groupBy("terminal")
+            .agg(F.max(F.struct("bikes", (-F.unix_micros("at")).alias("at"))).alias("peak"),
+                 F.sum(seconds).alias("seconds"))
+            .select("terminal", F.col("peak.bikes").alias("peak_bikes"),
+                    F.timestamp_micros(-F.col("peak.at")).alias("peak_at"),
+                    F.floor(F.col("seconds") / 60).alias("overfull_minutes")))

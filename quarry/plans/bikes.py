@@ -171,6 +171,49 @@ def station_peak_hours(spark: SparkSession, data_dir: str,
     return T.peak_hours(valid_trips(spark, data_dir, "start_ts", "end_ts"), station)
 
 
+def least_linked_station_traffic(spark: SparkSession, data_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Trips by hour between the station linked to the fewest others and each of those, over trips
+    between two different known stations. The counts are also exported as CSV to
+    ``out_dir/traffic``, and the station's peak hours to ``out_dir/peak_hours``."""
+    out_dir = out_dir or scratch_path(spark, "least_linked_station")
+    names = station_names(spark, data_dir)
+    trips = valid_trips(spark, data_dir, "start_ts", "end_ts").where("src <> dst")
+    for end in ("src", "dst"):
+        trips = trips.join(names.withColumnRenamed("id", end), end, "left_semi")
+    station, neighbors = T.least_linked(trips).first() or ("", 0)
+    counts = T.hourly_traffic(trips, station).withColumnRenamed("start_hour", "hour")
+    traffic = stage_table(counts.select(F.lit(station).alias("station"), F.lit(neighbors).cast("bigint").alias(
+        "neighbors"), "src", "dst", "hour", "trips"), "least-linked-traffic")
+    write_csv(traffic, f"{out_dir}/traffic")
+    write_csv(T.peak_hours(trips, station), f"{out_dir}/peak_hours")
+    return traffic
+
+
+def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where bikes were moved between trips, with the stations' names and the number of moves."""
+    moves = T.relocations(valid_trips(spark, data_dir, "bike_no", "start_ts", "start_terminal", "end_terminal"))
+    stations = load_table(spark, data_dir, "stations").select("station_id", "name")
+    for end in ("from", "to"):
+        moves = moves.join(stations.select(F.col("station_id").alias(f"{end}_terminal"),
+                                           F.col("name").alias(f"{end}_station")), f"{end}_terminal", "left")
+    return moves.select("from_terminal", "to_terminal", "from_station", "to_station", "relocations")
+
+
+def station_peak_parking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most bikes that stood at each station, since when, and for how many minutes there were
+    more than its docks."""
+    trips = valid_trips(spark, data_dir, "bike_no", "start_ts", "end_ts", "end_terminal")
+    stations = load_table(spark, data_dir, "stations").select("station_id", "name", "dockcount")
+    peaks = T.parking_peaks(
+        T.parked_bikes(trips),
+        stations.select(F.col("station_id").alias("terminal"), F.col("dockcount").alias("docks")),
+        trips.agg(F.max("end_ts")).scalar())
+    return (stations.join(peaks, F.col("terminal") == F.col("station_id"), "left")
+            .select("station_id", "name", "dockcount", F.coalesce("peak_bikes", F.lit(0)).alias("peak_bikes"),
+                    "peak_at", F.coalesce("overfull_minutes", F.lit(0)).alias("overfull_minutes")))
+
+
 def station_star(spark: SparkSession, data_dir: str, station: str = DEFAULT_STATION,
                  out_dir: str | None = None) -> DataFrame:
     """Weighted spokes around one station; spokes and star vertices are written for a graph

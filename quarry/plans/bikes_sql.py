@@ -218,3 +218,46 @@ SELECT station, coalesce(o.n, 0)::BIGINT AS departures, coalesce(i.n, 0)::BIGINT
 FROM o FULL JOIN i USING (station)
 ORDER BY trips DESC, station LIMIT 10
 """
+
+LEAST_LINKED_STATION_TRAFFIC = f"""
+WITH {_VALID},
+linked AS (SELECT * FROM valid_trips WHERE src <> dst AND src IN (SELECT name FROM stations)
+             AND dst IN (SELECT name FROM stations)),
+ends AS (SELECT src AS station, dst AS other FROM linked UNION SELECT dst, src FROM linked),
+chosen AS (SELECT station, count(*)::BIGINT AS neighbors FROM ends
+           GROUP BY station ORDER BY neighbors, station LIMIT 1)
+SELECT station, neighbors, src, dst, hour(start_ts)::INT AS hour, count(*)::BIGINT AS trips
+FROM linked JOIN chosen ON station IN (src, dst) GROUP BY ALL
+"""
+
+BIKE_RELOCATIONS = f"""
+WITH {_VALID},
+moves AS (
+  SELECT lag(end_terminal) OVER (PARTITION BY bike_no ORDER BY start_ts, trip_id) AS from_terminal,
+         start_terminal AS to_terminal
+  FROM valid_trips)
+SELECT from_terminal, to_terminal, a.name AS from_station, b.name AS to_station,
+       count(*)::BIGINT AS relocations
+FROM moves LEFT JOIN stations a ON a.station_id = from_terminal
+LEFT JOIN stations b ON b.station_id = to_terminal
+WHERE from_terminal <> to_terminal GROUP BY ALL
+"""
+
+STATION_PEAK_PARKING = f"""
+WITH {_VALID},
+stays AS (
+  SELECT end_terminal, end_ts AS begins,
+         lead(start_ts) OVER (PARTITION BY bike_no ORDER BY start_ts, trip_id) AS ends
+  FROM valid_trips),
+kept AS (SELECT * FROM stays WHERE end_terminal IS NOT NULL AND (ends IS NULL OR begins < ends)),
+times AS (SELECT end_terminal, begins AS t FROM kept
+          UNION SELECT end_terminal, ends FROM kept WHERE ends IS NOT NULL),
+held AS (
+  SELECT t.end_terminal, t.t, count(*) FILTER (k.begins <= t.t AND (k.ends IS NULL OR t.t < k.ends)) AS bikes,
+         least(lead(t.t) OVER (PARTITION BY t.end_terminal ORDER BY t.t), (SELECT max(end_ts) FROM valid_trips)) AS until
+  FROM times t JOIN kept k USING (end_terminal) GROUP BY t.end_terminal, t.t)
+SELECT station_id, name, dockcount, coalesce(max(bikes), 0)::BIGINT AS peak_bikes,
+       arg_max(t, (bikes, -epoch(t))) AS peak_at,
+       coalesce(sum(greatest(date_diff('minute', t, until), 0)) FILTER (bikes > dockcount), 0)::BIGINT AS overfull_minutes
+FROM stations LEFT JOIN held ON end_terminal = station_id GROUP BY station_id, name, dockcount
+"""

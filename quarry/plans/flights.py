@@ -23,6 +23,7 @@ from quarry.operators.graph import (
     pagerank,
     set_properties,
     strongly_connected_components,
+    top_links,
     vertex_ids_with,
 )
 from quarry.operators.graph import reciprocal_pairs
@@ -249,6 +250,14 @@ def flight_edge_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return flight_edges(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("edges"))
 
 
+def flight_graph_top_links(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each pair of linked labels in the flight graph, the ``k`` vertices with the most
+    relationships to the other label."""
+    # Ids start with their vertex's label.
+    labels = [F.split_part(end, F.lit(":"), F.lit(1)).alias(f"{end}_label") for end in ("src", "dst")]
+    return top_links(flight_edges(spark, data_dir).select("src", "dst", *labels), k)
+
+
 def top_flights_by_passengers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` flights with the most boarded tickets, ties by flight_id."""
     per = boarded(spark, data_dir).groupBy("flight_id").agg(F.count(F.lit(1)).alias("passengers"))

@@ -241,3 +241,14 @@ SELECT flight_no, count(*)::BIGINT AS flights, count(actual_departure)::BIGINT A
        max(floor((epoch(actual_departure) - epoch(scheduled_departure)) / 60))::BIGINT AS max_delay_minutes
 FROM flights GROUP BY flight_no
 """
+
+FLIGHT_GRAPH_TOP_LINKS = f"""
+WITH {_EDGES},
+ends AS (SELECT src AS id, dst AS other FROM edges UNION ALL SELECT dst, src FROM edges),
+links AS (
+  SELECT split_part(id, ':', 1) AS label, split_part(other, ':', 1) AS other_label, id, count(*)::BIGINT AS links
+  FROM ends GROUP BY ALL)
+SELECT label, other_label,
+       row_number() OVER (PARTITION BY label, other_label ORDER BY links DESC, id)::INT AS rank, id, links
+FROM links QUALIFY rank <= 10
+"""

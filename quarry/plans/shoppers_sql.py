@@ -58,3 +58,29 @@ SELECT CAST(event_time AS DATE) AS day, count_if(event = 'page_view')::BIGINT AS
             ELSE count_if(event = 'purchase')::DOUBLE / count_if(event = 'page_view') END AS purchase_rate
 FROM decoded GROUP BY 1
 """
+
+SHOPPER_SESSIONS = f"""
+WITH {_DECODED},
+marked AS (
+  SELECT *, event_time - lag(event_time) OVER (PARTITION BY shopper_id ORDER BY event_time)
+              > INTERVAL 30 MINUTE AS starts
+  FROM decoded),
+numbered AS (
+  SELECT *, sum(coalesce(starts, FALSE)::INT)
+              OVER (PARTITION BY shopper_id ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS session
+  FROM marked)
+SELECT shopper_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*)::BIGINT AS events, count_if(event = 'purchase')::BIGINT AS purchases
+FROM numbered GROUP BY shopper_id, session
+"""
+
+SHOPPER_OPEN_CARTS = f"""
+WITH {_DECODED},
+steps AS (
+  SELECT *, count_if(event <> 'add_to_cart') OVER (
+              PARTITION BY shopper_id, sku ORDER BY event_time, broker_time, topic, "partition", "offset") AS outs,
+         count_if(event <> 'add_to_cart') OVER (PARTITION BY shopper_id, sku) AS all_outs
+  FROM decoded WHERE event IN ('add_to_cart', 'remove_from_cart', 'purchase'))
+SELECT shopper_id, sku, min(event_time) AS added_at, count(*)::BIGINT AS additions
+FROM steps WHERE outs = all_outs AND event = 'add_to_cart' GROUP BY shopper_id, sku
+"""

@@ -95,3 +95,21 @@ ROSTER_AS_OF_VERSION = f"""
 WITH {_ROSTER}
 SELECT employee_id, office_id, first_name, last_name, updated_at FROM v2
 """
+
+STAFF_OFFICE_HISTORY = """
+WITH versions AS (
+  SELECT employee_id, updated_at AT TIME ZONE 'UTC' AS updated_at, max(office_id) AS office_id
+  FROM staff GROUP BY 1, 2),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR office_id IS DISTINCT FROM lag(office_id) OVER w AS starts
+  FROM versions WINDOW w AS (PARTITION BY employee_id ORDER BY updated_at)),
+stays AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY employee_id ORDER BY updated_at) AS stay FROM marked),
+periods AS (
+  SELECT employee_id, any_value(office_id) AS office_id, min(updated_at) AS valid_from,
+         count(*)::BIGINT AS versions
+  FROM stays GROUP BY employee_id, stay)
+SELECT employee_id, office_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY employee_id ORDER BY valid_from) AS valid_to, versions
+FROM periods
+"""

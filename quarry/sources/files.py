@@ -46,6 +46,25 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
     return reader.csv(path)
 
 
+#: Keep every character of a value: quotes are doubled, nothing is trimmed, line breaks may occur
+#: within quotes, and only an unquoted control character stands for null.
+_EXACT_CSV = {"quoteAll": True, "quote": '"', "escape": '"', "emptyValue": "", "nullValue": "\x01",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n",
+              "multiLine": True, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def write_exact_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+    """CSV from which ``read_exact_csv`` gets back every value as it was."""
+    df.write.mode(mode).options(**_EXACT_CSV).csv(path)
+    return path
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """CSV with quoted values, as ``write_exact_csv`` writes it. A value that does not fit its type
+    fails the job, so nothing is lost silently."""
+    return spark.read.schema(schema).options(**_EXACT_CSV, mode="FAILFAST").csv(path)
+
+
 def read_csv_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """CSV whose header names the columns; every value is read as a string."""
     return spark.read.option("header", True).option("sep", sep).csv(path)
