@@ -181,6 +181,7 @@ def least_linked_station_traffic(spark: SparkSession, data_dir: str,
     trips = valid_trips(spark, data_dir, "start_ts", "end_ts").where("src <> dst")
     for end in ("src", "dst"):
         trips = trips.join(names.withColumnRenamed("id", end), end, "left_semi")
+    trips = stage_table(trips, "linked-trips")
     station, neighbors = T.least_linked(trips).first() or ("", 0)
     counts = T.hourly_traffic(trips, station).withColumnRenamed("start_hour", "hour")
     traffic = stage_table(counts.select(F.lit(station).alias("station"), F.lit(neighbors).cast("bigint").alias(
@@ -203,7 +204,7 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_peak_parking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most bikes that stood at each station, since when, and for how many minutes there were
     more than its docks."""
-    trips = valid_trips(spark, data_dir, "bike_no", "start_ts", "end_ts", "end_terminal")
+    trips = stage_table(valid_trips(spark, data_dir, "bike_no", "start_ts", "end_ts", "end_terminal"), "trips")
     stations = load_table(spark, data_dir, "stations").select("station_id", "name", "dockcount")
     peaks = T.parking_peaks(
         T.parked_bikes(trips),
