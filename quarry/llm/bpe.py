@@ -8,7 +8,6 @@ are popped. Decoding joins the vocabulary's strings.
 from __future__ import annotations
 
 import json
-import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -16,13 +15,15 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from tokenizers import Tokenizer
 
 from quarry.llm.batches import map_batches
-from quarry.llm.chunks import PieceEncoder, text_slices
+from quarry.llm.chunks import ENCODED_SLICE, PieceEncoder, text_slices
 from quarry.llm.columns import read_documents, text_of, tokenizer_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -53,12 +54,17 @@ class WordBpe:
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.word = regex.compile(pattern)
         self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        # Unicode versions differ in what is a letter, so the library itself normalizes and splits
+        # what goes beyond Latin-1; its words come as byte symbols.
+        self.library = Tokenizer.from_file(path)
         symbols = byte_symbols()
+        self.byte = {c: b for b, c in enumerate(symbols)}
         self.inner = [self.vocab[c] for c in symbols]
         self.last = [self.vocab[c + (model["end_of_word_suffix"] or "")] for c in symbols]
-        self.strings = np.empty(max([*self.vocab.values(), *self.special.values()]) + 1, object)
+        strings: list[str | None] = [None] * (max([*self.vocab.values(), *self.special.values()]) + 1)
         for token, i in [*self.vocab.items(), *self.special.items()]:
-            self.strings[i] = token
+            strings[i] = token
+        self.strings = pa.array(strings, pa.string())
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Merge neighbouring symbols, lowest rank first and leftmost among equals."""
@@ -95,15 +101,21 @@ class WordBpe:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            # Sigma is lower-cased by itself, not by its place in the word.
-            lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.word.findall(lower):
-                raw = word.encode()
+            for raw in self.words_of(part):
                 ids += self.merge([*map(self.inner.__getitem__, raw[:-1]), self.last[raw[-1]]])
         return ids
 
-    def decode(self, ids: np.ndarray) -> str:
-        return " ".join(self.strings[ids])
+    def words_of(self, part: str) -> list[bytes]:
+        if part and max(part) > "\xff":
+            text = self.library.normalizer.normalize_str(part)
+            return [bytes(map(self.byte.__getitem__, word))
+                    for word, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+        return [word.encode() for word in self.word.findall(part.lower())]
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids."""
+        words = pa.ListArray.from_arrays(ids.offsets, self.strings.take(ids.values))
+        return pc.binary_join(words, " ")
 
 
 @cache
@@ -120,10 +132,9 @@ def encode_texts(df: DataFrame, path: str, text: str = "text", ids: str = "ids")
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, encode = _bpe(path)
         for batch in batches:
-            for part in text_slices(batch, text):
-                found = encode(part.column(text).to_pylist())
-                offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(offsets, np.concatenate(found))
+            for part in text_slices(batch, text, ENCODED_SLICE):
+                found, edges = encode(part.column(text))
+                lists = pa.ListArray.from_arrays(edges.astype(np.int32), found)
                 yield pa.RecordBatch.from_arrays(
                     [lists if c == text else part.column(c) for c in part.schema.names],
                     [ids if c == text else c for c in part.schema.names])
@@ -140,8 +151,7 @@ def decode_texts(df: DataFrame, path: str, ids: str = "ids", text: str = "decode
         for batch in batches:
             for a in range(0, batch.num_rows, 256):
                 part = batch.slice(a, 256)
-                texts = [bpe.decode(x.values.to_numpy()) for x in part.column(ids)]
-                yield part.append_column(text, pa.array(texts, pa.string()))
+                yield part.append_column(text, bpe.decode(part.column(ids)))
 
     return map_batches(df, run, StructType([*df.schema, StructField(text, StringType())]))
 

@@ -195,14 +195,24 @@ def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
         starts) else reach
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _to_characters(raw: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Start and end of each kept piece, moved inwards where a cut has split a character."""
+    inside = np.r_[(raw & 0xC0) == 0x80, False]
+    for column, step in ((0, 1), (1, -1)):
+        for _ in range(3):  # a character has at most three bytes after its first
+            cuts[:, column] += step * inside[cuts[:, column]]
+    return cuts
+
+
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``kept`` (the remaining bytes) and ``spans`` (what was removed) added.
 
     A byte goes if a 50-byte string that covers it also starts in a document with a smaller
     ``doc_id``. Strings are judged on the texts given, not on what is left of them. Null texts
     count as empty. Rows without an id are kept whole and compared with nothing; rows that
     repeat an id do not count as earlier than each other, and what is removed from one is
-    removed from all, so their texts should be equal.
+    removed from all, so their texts should be equal. With ``whole_characters``, what a cut
+    leaves of a character is not kept.
     """
     texts = docs.select("doc_id", text_of().alias("text")).where("doc_id is not null")
     compared = _compared_stretches(texts)
@@ -229,8 +239,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     own = at[bounds[i]:bounds[i + 1]]
                     starts, stops = merged(*(np.r_[np.asarray(x), y[own] - edges[i]]
                                              for x, y in zip(found, (first, stop), strict=True)))
-                    cuts = [0, *np.c_[starts, stops].ravel().tolist(), len(raw)]
-                    kept.append(b"".join(raw[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
+                    cuts = np.r_[0, np.c_[starts, stops].ravel(), len(raw)].reshape(-1, 2)
+                    if whole_characters:
+                        cuts = _to_characters(data[edges[i]:edges[i + 1]], cuts)
+                    kept.append(b"".join(raw[a:b] for a, b in cuts.tolist()))
                     removed.append([{"start": int(a), "stop": int(b)}
                                     for a, b in zip(starts, stops, strict=True)])
                 rest = [part.column(c) for c in columns]
@@ -254,14 +266,13 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``; characters cut in half go whole (as
-    do replacement characters beside cuts), and ``n_chars`` is counted anew. Documents of which nothing is left go."""
+    """``docs`` with repeated passages cut out of ``text``; characters cut in half go whole, and
+    ``n_chars`` is counted anew. Documents of which nothing is left go."""
     names = {c: f"c{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
     plain = docs.select("doc_id", "text", *[F.col(f"`{c}`").alias(n) for c, n in names.items()])
-    cut = remove_repeats(plain).where((F.size("spans") == 0) | (F.octet_length("kept") > 0))
-    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(
-        F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
-    cut = cut.withColumn("text", text)
+    cut = remove_repeats(plain, whole_characters=True)
+    cut = cut.where((F.size("spans") == 0) | (F.octet_length("kept") > 0)).withColumn(
+        "text", F.when(F.size("spans") == 0, F.col("text")).otherwise(F.col("kept").cast("string")))
     if "n_chars" in names:
         cut = cut.withColumn(names["n_chars"], F.length("text").cast("long"))
     return cut.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from quarry.llm.batches import map_batches
-from quarry.llm.chunks import PieceEncoder, text_slices
+from quarry.llm.chunks import ENCODED_SLICE, PieceEncoder, text_slices
 from quarry.llm.columns import read_documents, text_of, tokenizer_path
 from quarry.session import scratch_path
 
@@ -169,14 +169,16 @@ def tokenized_blocks(docs: DataFrame, path: str, partitions: int) -> DataFrame:
 
         tokens = 0
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size=ENCODED_SLICE):
                 place["part"] = part.column("part")[0].as_py()
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(),
-                                       encode(part.column("text").to_pylist()), strict=True):
+                ids, edges = encode(part.column("text"))
+                edges = edges.tolist()
+                for doc_id, a, b in zip(part.column("doc_id").to_pylist(), edges[:-1], edges[1:],
+                                        strict=True):
                     doc_ids.append(doc_id)
-                    lengths.append(len(ids) + 1)
-                    held += ids, end
-                    tokens += len(ids) + 1
+                    lengths.append(b - a + 1)
+                    held += ids[a:b], end
+                    tokens += b - a + 1
                     if tokens >= BLOCK_TOKENS:
                         tokens = 0
                         yield block()

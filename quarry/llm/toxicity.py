@@ -183,12 +183,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, limit: int = EXAMPLES) ->
     """Fit on at most ``limit`` rows of ``labels`` (``doc_id, toxic``) and their texts.
 
     Labels that are null or lack a document are left out; of repeated ones the largest counts.
+    Equal texts are one example, so copies make no word seem to mark toxic texts.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
               .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(limit))
     # At most ``limit`` pairs of numbers, so they go to every task and no text is shuffled.
-    examples = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    examples = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text")
+                .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
     idf = marking_words(examples)
     place = {w: i for i, w in enumerate(idf)}
 

@@ -24,7 +24,7 @@ CANDIDATES = 8192
 def quantized(vector: Column, scale: int = 256) -> Column:
     """``floor(scale * x)`` of each component; null if the vector or a component is missing or
     not finite."""
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x)
                      & (F.abs(x) < F.lit(float("inf"))))
     return F.when(F.coalesce(sound, F.lit(False)), whole)
@@ -42,7 +42,7 @@ def _blocks(df: DataFrame, size: int, prefix: str) -> DataFrame:
                     [pa.array([x.tobytes()], pa.binary()) for x in (
                         part.column("vec_id").to_numpy().astype(np.int64),
                         lengths.astype(np.int32),
-                        vectors.flatten().to_numpy().astype(np.int32))],
+                        vectors.flatten().to_numpy().astype(np.int64))],
                     [f"{prefix}_ids", f"{prefix}_lengths", f"{prefix}_values"])
 
     return map_batches(df, run, ", ".join(
@@ -53,7 +53,7 @@ def _matrix(lengths: bytes, values: bytes) -> np.ndarray:
     """Rows of a block, shorter ones filled up with zeros."""
     n = np.frombuffer(lengths, np.int32)
     out = np.zeros((len(n), int(n.max(initial=0))), np.int64)
-    out[np.arange(out.shape[1]) < n[:, None]] = np.frombuffer(values, np.int32)
+    out[np.arange(out.shape[1]) < n[:, None]] = np.frombuffer(values, np.int64)
     return out
 
 

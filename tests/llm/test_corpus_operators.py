@@ -11,6 +11,7 @@ from fractions import Fraction
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,6 +166,16 @@ def test_encoding_equals_the_library(spark, library):
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_split_as_the_library_does(library):
+    own = bpe.WordBpe(tokenizer_path(bpe.VOCABULARY))
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    texts = [f"a{chr(c)}b" for c in points]
+    edges = bpe.PieceEncoder(lambda found: [np.array(own.encode_piece(x), np.int32).tobytes() for x in found])
+    ids, ends = edges(pa.array(texts))
+    for i, found in enumerate(library.encode_batch_fast(texts, add_special_tokens=False)):
+        assert ids[ends[i]:ends[i + 1]].tolist() == found.ids, hex(points[i])
+
+
 def test_token_blocks_round_trip(spark, library, tmp_path):
     texts = ODD_TEXTS + [r[1] for r in corpus()]
     rows = [(None, "no id"), *[(3 * i, t) for i, t in enumerate(texts)], (3, "again"), (3, "again")]
@@ -293,6 +304,29 @@ def test_repeats_equal_brute_force(spark, docs, nothing):
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_cuts_remove_split_characters_only(spark):
+    """A made-up replacement character stays, also beside a cut; halves of characters go."""
+    passage = "".join(chr(0x4E00 + 7 * i) for i in range(40))
+    rows = [(1, "ab" + passage + "\u00e9 end"), (2, "caf\ufffd start \u00e8" + passage + "\ufffd tail \ufffd")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert dict(map(tuple, repeated_text.documents_without_repeats(docs).collect())) == {
+        1: rows[0][1], 2: "caf\ufffd start \u00e8\ufffd tail \ufffd"}
+    shared = bytes(range(65, 91)) * 2
+    halves = [(1, "\u00e9" + shared.decode() + "\u00e9"), (2, "x\u00c9" + shared.decode() + "\u00ea\ufffd")]
+    docs = spark.createDataFrame(halves, "doc_id long, text string")
+    # The first byte of the last accented letter is part of the repeated string.
+    assert repeated_text.documents_without_repeats(docs).where("doc_id = 2").first()["text"] == "x\u00c9\ufffd"
+
+
+def test_search_takes_large_components(spark):
+    rows = [(0, [9e6, 1.0]), (50, [1.0, 0.5]), (1, [2.0, -9e6]), (2, [float("inf"), 1.0]), (3, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").select(
+        "vec_id", vector_search.quantized(F.col("embedding")).alias("vector"))
+    found = vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, 1).orderBy("query_id").collect()
+    score = 256 * 9_000_000 * 256 + 256 * 128
+    assert [tuple(r) for r in found] == [(0, 1, 50, score), (50, 1, 0, score)]
+
+
 def test_nearest_examples_equal_brute_force():
     rng = random.Random(6)
     vectors = []
