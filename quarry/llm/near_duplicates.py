@@ -1,17 +1,18 @@
 """Near-duplicate documents by a chosen-path similarity join.
 
 Documents are linked when the Jaccard likeness of their distinct five-word shingles reaches a
-limit (0.85 unless the caller sets another), and grouped by following links. Candidates come from independent trees (Christiani, Pagh
-and Sivertsen, 2018): a tree sends each document down branches named by selected minwise tokens,
+limit (0.85 unless the caller sets another), and grouped by following links. Candidates come from
+independent trees (Christiani, Pagh and Sivertsen, 2018): a tree sends each document down branches named by selected minwise tokens,
 which like documents share; nodes that stay large branch again, small ones are compared
 exhaustively. Every link is then confirmed on the full shingle sets.
 
 What keeps the work in proportion to the input:
 
 - Documents with equal shingle sets are one before any comparison.
-- A node that branching cannot split holds documents that are alike. Its members are dealt into
-  blocks, and every pair of blocks is compared by a task of its own, so no pair is lost and no
-  task holds more than two blocks.
+- A node that branching cannot split holds documents that are alike. Its members are first compared
+  in blocks that share a few members, which connects most of them. Only those still apart from the
+  node's largest group are then compared with all its members, so no pair is lost, and the work
+  grows with the node and not with its square.
 - Tasks return the members of clusters, not pairs: a cluster of n documents is n rows.
 """
 
@@ -22,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_batches
@@ -41,6 +42,8 @@ COORDINATES = 128
 #: Documents of a node that are compared exhaustively, and how often larger nodes branch.
 NODE = 1024
 DEPTH = 3
+#: Members of a large node that are in all of its blocks, about.
+SHARED = 16
 
 _FACTORS = np.random.default_rng(85).integers(1, 1 << 64, COORDINATES, np.uint64) | np.uint64(1)
 
@@ -126,8 +129,9 @@ def _branch(rows: DataFrame, level: int, trees: int) -> DataFrame:
         .alias("node"))
 
 
-def tree_nodes(sets: DataFrame, trees: int) -> DataFrame:
-    """``group, id, sketch``: the groups of documents to compare exhaustively."""
+def tree_nodes(sets: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
+    """Nodes with few documents as ``group, id, sketch``, and those that stay large as ``node, tree,
+    id, sketch, members``."""
     rows = _sized(sets.select("id", "sketch", F.posexplode("nodes").alias("tree", "node")))
     small = rows.where("members is null")
     for level in range(DEPTH):
@@ -136,13 +140,49 @@ def tree_nodes(sets: DataFrame, trees: int) -> DataFrame:
             break
         rows = _sized(stage_table(_branch(large, level, trees), "tree-nodes"))
         small = small.unionByName(rows.where("members is null"))
-    else:
-        small = small.unionByName(rows.where("members is not null"))
-    blocks = F.coalesce(F.ceil(F.col("members") / NODE), F.lit(1)).cast("int")
-    own = F.pmod(F.xxhash64("id", "node"), blocks)
-    others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64(
-        "node", F.least(own, other), F.greatest(own, other)))
-    return small.select("id", "sketch", F.explode(others).alias("group"))
+    return (small.select(F.col("node").alias("group"), "id", "sketch"),
+            stage_table(rows.where("members is not null").select("node", "tree", "id", "sketch", "members"),
+                        "unsplit-nodes"))
+
+
+def _blocks_of(members: Column) -> Column:
+    return F.ceil(members / NODE).cast("int")
+
+
+def overlapping_blocks(large: DataFrame) -> DataFrame:
+    """``group, id, sketch``: the members of large nodes in blocks. A document is in one block of the
+    first node that it has; those that a node shares among its blocks connect them, and connect
+    what other trees have put elsewhere."""
+    blocks = _blocks_of(F.col("members"))
+    first = F.min(F.struct("tree", "node")).over(Window.partitionBy("id"))
+    shared = F.pmod(F.xxhash64("id", F.lit("shared")), F.floor(F.col("members") / SHARED) + 1) == 0
+    own = F.when(first == F.struct("tree", "node"), F.pmod(F.xxhash64("id", "node"), blocks))
+    return (large.withColumn("own", own).select("node", "id", "sketch", F.explode(
+        F.when(shared, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("own"))).alias("block"))
+        .where("block is not null").select(F.xxhash64("node", "block").alias("group"), "id", "sketch"))
+
+
+def unconnected_blocks(large: DataFrame, components: DataFrame) -> DataFrame:
+    """``group, id, sketch, component, apart``: for each large node, the members outside its largest
+    component (``apart``) beside all its members, both in blocks, every pair of which is a group."""
+    rows = (large.join(components, "id", "left")
+            .select("node", "id", "sketch", F.coalesce("component", "id").alias("component")))
+    sizes = rows.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+    nodes = stage_table(sizes.groupBy("node").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("members"))
+        .select("node", F.col("largest.component").alias("main"), "members",
+                (F.col("members") - F.col("largest.n")).alias("rest")).where("rest > 0"), "unconnected-nodes")
+    rows = rows.join(nodes, "node").withColumn("place", F.xxhash64("id", "node"))
+    blocks, rest_blocks = _blocks_of(F.col("members")), _blocks_of(F.col("rest"))
+
+    def paired(rows: DataFrame, others: Column, group: Column, apart: bool) -> DataFrame:
+        return (rows.select("*", F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
+                .select(group.alias("group"), "id", "sketch", "component", F.lit(apart).alias("apart")))
+
+    every = paired(rows, rest_blocks, F.xxhash64("node", F.pmod("place", blocks), "other"), False)
+    rest = paired(rows.where("component <> main"), blocks,
+                  F.xxhash64("node", "other", F.pmod("place", rest_blocks)), True)
+    return every.unionByName(rest)
 
 
 def by_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -196,11 +236,7 @@ def candidate_clusters(nodes: DataFrame, likeness: int) -> DataFrame:
                 for j in np.flatnonzero(agreement(sketches, i) >= least):
                     if label[i] != label[j]:
                         _merge(label, i, j)
-            for root in np.flatnonzero(np.bincount(label, minlength=len(ids)) > 1):
-                members = np.sort(ids[label == root])
-                # Named by its members, so that a cluster found by several trees is one.
-                name = mix(mix(members.view(np.uint64)).sum(keepdims=True)).view(np.int64)
-                out.append((np.repeat(name, len(members)), members))
+            out += _clusters(ids, label)
             if len(out) > 4096:
                 yield _pairs(out, "cluster", "id")
         if out:
@@ -210,6 +246,37 @@ def candidate_clusters(nodes: DataFrame, likeness: int) -> DataFrame:
     return map_batches(ordered, run, "cluster long, id long").distinct()
 
 
+def _clusters(ids: np.ndarray, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Name and members of each label that several rows have."""
+    for root in np.flatnonzero(np.bincount(label, minlength=len(ids)) > 1):
+        members = np.unique(ids[label == root])
+        # Named by its members, so that a cluster found by several trees is one.
+        name = mix(mix(members.view(np.uint64)).sum(keepdims=True)).view(np.int64)
+        yield np.repeat(name, len(members)), members
+
+
+def remaining_clusters(blocks: DataFrame, likeness: int) -> DataFrame:
+    """``cluster, id``: as ``candidate_clusters``, from ``unconnected_blocks``. Only documents that
+    are apart are compared, with those of other components."""
+    least = least_agreement(likeness)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in by_group(batches, "group"):
+            ids, component = (group.column(c).to_numpy() for c in ("id", "component"))
+            sketches = np.array([np.frombuffer(s.as_buffer(), np.uint8) for s in group.column("sketch")])
+            label = np.arange(len(ids))
+            for i in np.flatnonzero(group.column("apart").to_numpy(zero_copy_only=False)):
+                agree = np.count_nonzero(sketches == sketches[i], axis=1)
+                for j in np.flatnonzero((agree >= least) & (component != component[i])):
+                    if label[i] != label[j]:
+                        _merge(label, i, j)
+            if found := list(_clusters(ids, label)):
+                yield _pairs(found, "cluster", "id")
+
+    ordered = blocks.repartition("group").sortWithinPartitions("group")
+    return map_batches(ordered, run, "cluster long, id long").distinct()
+
+
 def _pairs(rows: list[tuple[np.ndarray, np.ndarray]], *names: str) -> pa.RecordBatch:
     columns = [pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)]
     rows.clear()
@@ -255,6 +322,11 @@ def confirmed_links(clusters: DataFrame, docs: DataFrame, likeness: int) -> Data
     return map_batches(ordered.select("cluster", "id", "text"), run, "src long, dst long").distinct()
 
 
+def _components(links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    return connected_components(Graph(ends, links))
+
+
 def near_duplicate_components(docs: DataFrame, likeness: int = LIKENESS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every row of ``doc_id, text``.
 
@@ -271,10 +343,14 @@ def near_duplicate_components(docs: DataFrame, likeness: int = LIKENESS) -> Data
                        .agg(F.min_by(F.struct("doc_id", "nodes", "sketch"), "doc_id").alias("x"))
                        .select("set_a", "set_b", F.col("x.doc_id").alias("id"), "x.nodes",
                                "x.sketch"), "shingle-sets")
-    clusters = stage_table(candidate_clusters(tree_nodes(sets, trees), likeness), "clusters")
+    small, large = tree_nodes(sets, trees)
+    clusters = stage_table(candidate_clusters(small.unionByName(overlapping_blocks(large)), likeness), "clusters")
     links = stage_table(confirmed_links(clusters, docs, likeness), "links")
-    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    groups = connected_components(Graph(ends, links))
+    groups = _components(links)
+    if not large.isEmpty():
+        rest = stage_table(remaining_clusters(unconnected_blocks(large, groups), likeness), "clusters")
+        if not rest.isEmpty():
+            groups = _components(links.unionByName(confirmed_links(rest, docs, likeness)))
     named = (sets.select("set_a", "set_b", "id").join(groups, "id", "left")
              .select("set_a", "set_b", F.coalesce("component", "id").alias("component")))
     found = F.when(F.col("n_shingles") > 0, F.col("component"))

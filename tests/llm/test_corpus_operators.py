@@ -274,6 +274,24 @@ def test_lone_pairs_among_texts_of_one_template_are_linked(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(400)}
 
 
+def test_comparisons_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    """Made-up copies of one text with a word changed each: twice the copies, about twice the rows."""
+    monkeypatch.setattr(near_duplicates, "NODE", 50)
+    compared, seen = [], []
+    for name in ("candidate_clusters", "remaining_clusters"):
+        plain = getattr(near_duplicates, name)
+        monkeypatch.setattr(near_duplicates, name, lambda rows, likeness, plain=plain: (
+            compared.append(rows.count()), plain(rows, likeness))[1])
+    tokens = words(random.Random(13), 300).split()
+    for n in (400, 800):
+        rows = [(i, " ".join([*tokens[:i % 290], f"new{i}", *tokens[i % 290 + 1:]]), None, None, 0) for i in range(n)]
+        found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert {r["component_id"] for r in found} == {0}
+        seen.append(sum(compared))
+        compared.clear()
+    assert seen[1] < 2.5 * seen[0]
+
+
 @pytest.mark.parametrize("likeness", [80, 85])
 def test_sketches_miss_one_link_in_a_million_at_most(likeness):
     n, least = near_duplicates.COORDINATES, near_duplicates.least_agreement(likeness)
