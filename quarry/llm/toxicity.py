@@ -7,7 +7,8 @@ scored by the others. The examples lie in an inverted index of blocks that know
 that cannot hold a nearer example are skipped.
 
 A word counts only if its likelihood ratio makes chance an unlikely reason, since such a word
-would find just the examples it was chosen for.
+would find just the examples it was chosen for. The more words there are, the higher a ratio
+chance reaches, so the limit rises with their number.
 """
 
 from __future__ import annotations
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import map_batches
 from quarry.llm.chunks import text_slices
 from quarry.llm.columns import in_training_part, read_documents
+from quarry.session import stage_table
 
 #: Labelled rows the classifier is fitted on at most, those with the smallest hash of the id.
 EXAMPLES = 40_000
-#: Words the vocabulary holds at most, and the likelihood ratio that a word needs.
+#: Words the vocabulary holds at most.
 TERMS = 5_000
-LEAST_RATIO = 15.0
 NEIGHBOURS = 15
 #: Weight of the overall toxic share beside the votes.
 PRIOR = 0.2
@@ -77,7 +78,10 @@ def marking_words(examples: DataFrame) -> dict[bytes, float]:
     a, b = F.col("toxic"), F.col("n") - F.col("toxic")
     part = lambda seen, p: F.when(seen > 0, seen * F.log(seen / (F.col("n") * p))).otherwise(0.0)
     ratio = 2 * (part(a, share) + part(b, 1 - share))
-    rows = (_count_words(examples).where((a > F.col("n") * share) & (ratio >= LEAST_RATIO))
+    counts = stage_table(_count_words(examples), "word-counts")
+    # Of so many words, chance lifts about one above this ratio.
+    least = 2 * float(np.log(max(counts.count(), 2)))
+    rows = (counts.where((a > F.col("n") * share) & (ratio >= least))
             .orderBy(ratio.desc(), "word").limit(TERMS).collect())
     return {r["word"].encode(): float(np.log(1 + total["n"] / r["n"])) for r in rows}
 
