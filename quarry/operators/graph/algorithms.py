@@ -288,13 +288,13 @@ def pagerank(g: Graph, reset: float = 0.15, tol: float | None = 0.01, max_iter:
     than ``tol``. Ranks are finally scaled to sum to the number of vertices. With ``source``
     the walk restarts only at that vertex (personalised PageRank: ``reset`` goes to the source,
     ranks start at 1 on the source and 0 elsewhere, and final ranks sum to 1).
-    Returns ``(ranks(id, rank), weights(src, dst, weight))``.
+    Returns ``(ranks(id, rank), weights(src, dst, weight))``, with one weight per edge.
     """
     ids = materialize(_ids(g))
     pair = g.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     out = pair.groupBy("src").agg(F.sum("n").alias("out"))
     trans = materialize(pair.join(out, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("p")))
-    weights = trans.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("weight"))
+    weights = g.edges.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("weight"))
     if source is None:
         teleport = F.lit(reset)
         ranks = ids.select("id", F.lit(1.0).alias("rank"))

@@ -133,13 +133,11 @@ def bike_trip_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     names.withColumnRenamed("id", "name").write.mode("overwrite").parquet(f"{out_dir}/stations")
     trips = spark.read.parquet(f"{out_dir}/trips")
     quarantine = spark.read.parquet(f"{out_dir}/quarantine")
-    # Trips and quarantine split the staged rows by complementary predicates, and the staged
-    # rows are the distinct parsed rows of every raw row; one row per trip_id there means
-    # every distinct trip_id lands exactly once in one of the two tables.
-    check = staged.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("trip_id").alias("d")).first()
-    if check["n"] != check["d"]:
-        raise AssertionError("a trip_id has differing copies; trips and quarantine would not "
-                             "cover each trip_id exactly once")
+    written = trips.select("trip_id").unionByName(quarantine.select("trip_id")).agg(
+        F.count(F.lit(1)), F.count_distinct("trip_id")).first()
+    read = load_table(spark, data_dir, "bike_trips").agg(F.count_distinct("trip_id")).first()
+    if set(written) != set(read):
+        raise AssertionError(f"of {read[0]} trip_ids, trips and quarantine hold {written[1]} in {written[0]} rows")
     return trips
 
 

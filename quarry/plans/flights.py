@@ -388,42 +388,45 @@ def table_copy_reconcile(spark: SparkSession, data_dir: str, out_dir: str | None
                          f" OR \"{text}\" IS NULL")
             db = spark.read.jdbc(url, table, predicates=preds,
                                  properties={"driver": jdbc.DERBY_DRIVER})
+        types_kept = [db.schema[f.name].dataType for f in src.schema] == [f.dataType for f in src.schema]
         db = db.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in src.schema.fields])
         pq = spark.read.parquet(f"{out_dir}/parquet/{name}")
 
         cmp = compare_copies({"source": src, "db": db, "parquet": pq})
         rows.append(cmp.select(F.lit(name).alias("table_name"), "source_rows", "db_rows",
-                               "parquet_rows", "matches"))
+                               "parquet_rows", (F.col("matches") & F.lit(types_kept)).alias("matches")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
 
 
+def load_store_vertices(spark: SparkSession, data_dir: str, store_dir: str) -> None:
+    """Upsert the flight graph's vertices into the graph store under ``store_dir``."""
+    new = flight_vertices(spark, data_dir)
+    cur = read_latest_or_none(spark, f"{store_dir}/vertices")
+    write_snapshot(new if cur is None else merge_rows(cur, new, ["id"]), f"{store_dir}/vertices", "MERGE")
+
+
+def load_store_edges(spark: SparkSession, data_dir: str, store_dir: str) -> None:
+    """Upsert the flight graph's edges whose two ends are in the store, after its vertices."""
+    vs = read_latest_or_none(spark, f"{store_dir}/vertices")
+    if vs is None:
+        raise ValueError(f"load the vertices into {store_dir} first")
+    new = (flight_edges(spark, data_dir)
+           .join(vs.select(F.col("id").alias("src")), "src", "left_semi")
+           .join(vs.select(F.col("id").alias("dst")), "dst", "left_semi"))
+    cur = read_latest_or_none(spark, f"{store_dir}/edges")
+    write_snapshot(new if cur is None else merge_rows(cur, new, ["src", "dst", "label"]), f"{store_dir}/edges", "MERGE")
+
+
 def flight_graph_store_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Upsert the flight graph into a graph store kept as Parquet tables, as two separate
-    jobs: vertices first, then edges (an edge is loaded only when both ends are in the store).
-    Loading the same input again changes nothing. Returns the store's count per kind and
-    label."""
+    """Upsert the flight graph into a graph store kept as Parquet tables: vertices first, then
+    edges. The two loads can also be submitted apart. Loading the same input again changes
+    nothing. Returns the store's count per kind and label."""
     store_dir = store_dir or scratch_path(spark, "flight_graph_store")
-
-    def load_vertices() -> None:
-        new = flight_vertices(spark, data_dir)
-        cur = read_latest_or_none(spark, f"{store_dir}/vertices")
-        merged = new if cur is None else merge_rows(cur, new, ["id"])
-        write_snapshot(merged, f"{store_dir}/vertices", "MERGE")
-
-    def load_edges() -> None:
-        vs = read_latest_or_none(spark, f"{store_dir}/vertices").select("id")
-        new = (flight_edges(spark, data_dir)
-               .join(vs.withColumnRenamed("id", "src"), "src", "left_semi")
-               .join(vs.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-        cur = read_latest_or_none(spark, f"{store_dir}/edges")
-        merged = new if cur is None else merge_rows(cur, new, ["src", "dst", "label"])
-        write_snapshot(merged, f"{store_dir}/edges", "MERGE")
-
-    load_vertices()
-    load_edges()
+    load_store_vertices(spark, data_dir, store_dir)
+    load_store_edges(spark, data_dir, store_dir)
     v = read_latest_or_none(spark, f"{store_dir}/vertices")
     e = read_latest_or_none(spark, f"{store_dir}/edges")
     return (v.groupBy("label").agg(F.count(F.lit(1)).alias("count")).select(F.lit("vertex").alias("kind"), "label", "count")
