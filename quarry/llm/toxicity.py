@@ -1,20 +1,24 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over words that mark toxic examples. A text's nearest examples by exact
-cosine vote on its score, each with the square of its similarity, and are returned as evidence.
-What share of votes means what chance of being toxic is learned from the examples themselves, each
-scored by the others. The examples lie in an inverted index of blocks that know each term's largest weight, so blocks
-that cannot hold a nearer example are skipped.
-
-A word counts only if its likelihood ratio makes chance an unlikely reason, since such a word
-would find just the examples it was chosen for. The more words there are, the higher a ratio
+Texts are TF-IDF vectors, searched for by exact cosine in two ways. Over the words that mark toxic
+examples, a text's nearest examples lie in an inverted index of blocks that know each term's largest
+weight, so blocks that cannot hold a nearer example are skipped. Over all words, every example that
+the text is nearly a copy of counts too, be it toxic or not. (The nearest by all words that are no
+copies share a text's subject, which says nothing of its tone.)
+
+The examples found vote, each with the square of its similarity, and are returned as evidence. What
+share of votes means what chance of being toxic is learned from the examples themselves, each
+scored by the others.
+
+A word marks toxic examples only if its likelihood ratio makes chance an unlikely reason, since such
+a word would find just the examples it was chosen for. The more words there are, the higher a ratio
 chance reaches, so the limit rises with their number.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +28,12 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import map_batches
 from quarry.llm.chunks import text_slices
 from quarry.llm.columns import in_training_part, read_documents
+from quarry.llm.example_copies import CopyIndex, Vocabulary
 from quarry.session import stage_table
 
 #: Labelled rows the classifier is fitted on at most, those with the smallest hash of the id.
 EXAMPLES = 40_000
-#: Words the vocabulary holds at most.
+#: Words that mark toxic examples, at most.
 TERMS = 5_000
 NEIGHBOURS = 15
 #: Weight of the overall toxic share beside the votes.
@@ -69,16 +74,17 @@ def _count_words(examples: DataFrame) -> DataFrame:
                                  F.sum("n").alias("n")))
 
 
-def marking_words(examples: DataFrame) -> dict[bytes, float]:
-    """Words over-represented in toxic examples, by likelihood ratio, with their IDF."""
-    total = examples.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
+def marking_words(total: Mapping[str, int], counts: DataFrame) -> dict[bytes, float]:
+    """Words over-represented in toxic examples, by likelihood ratio, with their IDF.
+
+    ``total``: the number of examples ``n`` and of ``toxic`` ones; ``counts``: both for each word.
+    """
     if not total["toxic"] or total["toxic"] == total["n"]:
         return {}
     share = total["toxic"] / total["n"]
     a, b = F.col("toxic"), F.col("n") - F.col("toxic")
     part = lambda seen, p: F.when(seen > 0, seen * F.log(seen / (F.col("n") * p))).otherwise(0.0)
     ratio = 2 * (part(a, share) + part(b, 1 - share))
-    counts = stage_table(_count_words(examples), "word-counts")
     # Of so many words, chance lifts about one above this ratio.
     least = 2 * float(np.log(max(counts.count(), 2)))
     rows = (counts.where((a > F.col("n") * share) & (ratio >= least))
@@ -86,10 +92,10 @@ def marking_words(examples: DataFrame) -> dict[bytes, float]:
     return {r["word"].encode(): float(np.log(1 + total["n"] / r["n"])) for r in rows}
 
 
-def vector(text: str | None, idf: dict[bytes, float], place: dict[bytes, int]) -> dict[int, float]:
-    """Unit TF-IDF vector over the vocabulary; empty if no word is in it."""
-    found = Counter(filter(idf.__contains__, words_of(text)))
-    weights = {place[w]: (1 + np.log(n)) * idf[w] for w, n in found.items()}
+def marks(counts: Mapping[bytes, int], idf: dict[bytes, float],
+          place: dict[bytes, int]) -> dict[int, float]:
+    """Unit TF-IDF vector over the marking words; empty if the text has none."""
+    weights = {place[w]: (1 + np.log(counts[w])) * idf[w] for w in counts if w in idf}
     length = np.sqrt(sum(x * x for x in weights.values()))
     return {t: x / length for t, x in weights.items()}
 
@@ -111,8 +117,12 @@ def rising_rates(scores: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.
 class ExampleIndex:
     """Examples in blocks, with each term's postings and its largest weight per block."""
 
-    def __init__(self, idf: dict[bytes, float], examples: list[tuple[int, int, dict[int, float]]]):
-        """``examples``: id, label and vector of each."""
+    def __init__(self, idf: dict[bytes, float], examples: list[tuple[int, int, dict[int, float]]],
+                 copies: CopyIndex | None = None):
+        """``examples``: id, label and vector over the marking words ``idf`` of each; ``copies``
+        holds them in the same order. Scores are shares of votes until ``calibrate`` is called."""
+        self.copies = copies
+        self.every = np.array([x[:2] for x in examples], np.int64).reshape(-1, 2)
         self.idf, self.place = idf, {w: i for i, w in enumerate(idf)}
         labels = np.array([toxic for _, toxic, v in examples])
         self.base = float(labels.mean()) if len(labels) else 0.0
@@ -136,23 +146,31 @@ class ExampleIndex:
             np.maximum.at(bounds, docs // BLOCK, weights)
             edges = np.searchsorted(docs, np.arange(self.blocks + 1) * BLOCK)
             self.postings[term] = docs % BLOCK, weights, bounds, edges
-        left_out = [self._votes(*self._others(i, x[2])) for i, x in enumerate(marked)]
-        self.votes, self.rates = rising_rates(
-            np.array(left_out + [self.unmarked] * len(without)), np.r_[self.toxic, without]
-        ) if examples else (np.zeros(1), np.zeros(1))
-
-    def _others(self, i: int, weights: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples of example ``i`` without itself."""
-        found, near = self.nearest(weights, NEIGHBOURS + 1)
-        other = found != i
-        return found[other][:NEIGHBOURS], near[other][:NEIGHBOURS]
-
-    def _votes(self, found: np.ndarray, near: np.ndarray) -> float:
-        """Toxic share of the votes of the nearest examples."""
-        if not len(found):
-            return self.unmarked
-        votes = near ** 2
-        return float((votes @ self.toxic[found] + PRIOR * self.base) / (votes.sum() + PRIOR))
+        self.votes = self.rates = np.array([0.0, 1.0])
+
+    def calibrate(self, votes: np.ndarray, toxic: np.ndarray) -> None:
+        """Learn what share of votes means what chance, from texts with known labels."""
+        if len(votes):
+            self.votes, self.rates = rising_rates(votes, toxic)
+
+    def judge(self, text: str | None, own: int | None = None) -> tuple[float, list[int]]:
+        """Toxic share of the votes, and the ids of the three nearest examples, copies first.
+        The example with the id ``own`` takes no part."""
+        counts = Counter(words_of(text))
+        marked, near = self.nearest(marks(counts, self.idf, self.place),
+                                    NEIGHBOURS + (own is not None))
+        prior = self.base if len(marked) else self.unmarked
+        found = [(-1, i, toxic, x) for i, toxic, x in
+                 zip(self.ids[marked].tolist(), self.toxic[marked], near, strict=True)
+                 if i != own][:NEIGHBOURS]
+        if self.copies:
+            at, near = self.copies.copies(counts)
+            found += [(-2 - x, i, toxic, x) for (i, toxic), x in
+                      zip(self.every[at].tolist(), near.tolist(), strict=True) if i != own]
+        votes = sum(x * x for *_, x in found)
+        hits = sum(x * x * toxic for *_, toxic, x in found)
+        nearest = dict.fromkeys(i for _, i, *_ in sorted(found, key=lambda x: (x[0], -x[3], x[1])))
+        return float((hits + PRIOR * prior) / (votes + PRIOR)), list(nearest)[:3]
 
     def nearest(self, query: dict[int, float], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples that share a term, ties to the
@@ -178,9 +196,52 @@ class ExampleIndex:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Chance that the text is toxic, and the ids of the three nearest examples."""
-        found, near = self.nearest(vector(text, self.idf, self.place))
-        score = np.interp(self._votes(found, near), self.votes, self.rates)
-        return float(score), self.ids[found[:3]].tolist()
+        votes, found = self.judge(text)
+        return float(np.interp(votes, self.votes, self.rates)), found
+
+
+def _example_vectors(examples: DataFrame, idf: dict[bytes, float], words: Vocabulary) -> pa.Table:
+    """Id, label and both vectors of each example, made by the executors."""
+    shared = examples.sparkSession.sparkContext.broadcast(
+        (idf, {w: i for i, w in enumerate(idf)}, words))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        idf, place, words = shared.value
+        for batch in batches:
+            for part in text_slices(batch):
+                counts = [Counter(words_of(t)) for t in part.column("text").to_pylist()]
+                marked = [marks(c, idf, place) for c in counts]
+                whole = [words.vector(c) for c in counts]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("toxic"),
+                     pa.array([list(v) for v in marked], pa.list_(pa.int32())),
+                     pa.array([list(v.values()) for v in marked], pa.list_(pa.float64())),
+                     pa.array([t for t, _ in whole], pa.list_(pa.int32())),
+                     pa.array([w for _, w in whole], pa.list_(pa.float32()))],
+                    ["doc_id", "toxic", "marks", "mark_weights", "terms", "weights"])
+
+    found = map_batches(examples, run, "doc_id long, toxic int, marks array<int>, "
+                        "mark_weights array<double>, terms array<int>, weights array<float>").toArrow()
+    shared.unpersist()
+    return found
+
+
+def _left_out_votes(examples: DataFrame, index: ExampleIndex) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's share of votes from the others, and its label."""
+    shared = examples.sparkSession.sparkContext.broadcast(index)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                votes = [shared.value.judge(t, i)[0] for i, t in
+                         zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(),
+                             strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(votes, pa.float64()), part.column("toxic")], ["votes", "toxic"])
+
+    found = map_batches(examples, run, "votes double, toxic int").toArrow()
+    shared.unpersist()
+    return found["votes"].to_numpy(), found["toxic"].to_numpy()
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, limit: int = EXAMPLES) -> ExampleIndex:
@@ -193,32 +254,31 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, limit: int = EXAMPLES) ->
               .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(limit))
     # At most ``limit`` pairs of numbers, so they go to every task and no text is shuffled.
-    examples = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text")
-                .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
-    idf = marking_words(examples)
-    place = {w: i for i, w in enumerate(idf)}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [vector(t, idf, place) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"),
-                 pa.array([list(v) for v in found], pa.list_(pa.int32())),
-                 pa.array([list(v.values()) for v in found], pa.list_(pa.float64()))],
-                ["doc_id", "toxic", "terms", "weights"])
-
-    rows = map_batches(examples.select(
-        "doc_id", F.col("toxic").cast("int").alias("toxic"), "text"), run,
-        "doc_id long, toxic int, terms array<int>, weights array<double>").collect()
-    return ExampleIndex(idf, sorted((r["doc_id"], r["toxic"], dict(zip(r["terms"], r["weights"])))
-                                    for r in rows) if rows else [])
+    examples = stage_table(
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").cast("int").alias("toxic")), "examples")
+    total = examples.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
+    counts = stage_table(_count_words(examples), "word-counts")
+    idf = marking_words(total, counts)
+    words = counts.select(F.col("word").cast("binary").alias("word"), "n").toArrow()
+    vocabulary = Vocabulary(words["word"].to_pylist(), words["n"].to_numpy(), total["n"])
+    found = _example_vectors(examples, idf, vocabulary)
+    marked = [dict(zip(*x, strict=True)) for x in
+              zip(found["marks"].to_pylist(), found["mark_weights"].to_pylist(), strict=True)]
+    terms, weights = (found[c].combine_chunks() for c in ("terms", "weights"))
+    index = ExampleIndex(
+        idf, list(zip(found["doc_id"].to_pylist(), found["toxic"].to_pylist(), marked, strict=True)),
+        CopyIndex(vocabulary, terms.flatten().to_numpy(), weights.flatten().to_numpy(),
+                  terms.value_lengths().to_numpy().astype("int64")))
+    index.calibrate(*_left_out_votes(examples, index))
+    return index
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """``doc_id, score, evidence`` of every row of ``doc_id, text``.
 
-    A null or empty text, like any without a marking word, gets the toxic share of such
-    examples and no evidence. Without examples every score is 0.
+    A null or empty text, like any without a marking word that copies no example, gets the toxic
+    share of such examples and no evidence. Without examples every score is 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -29,6 +30,7 @@ from quarry.llm import (
     vector_search,
 )
 from quarry.llm.columns import tokenizer_path
+from quarry.llm.example_copies import NEAR, CopyIndex, Vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -364,10 +366,54 @@ def test_toxicity_scores_are_observed_rates():
     """An invented word marks 100 examples, of which 80 are toxic, but not the nearest ones."""
     index = toxicity.ExampleIndex({b"zzgrk": 1.0}, [(i, int(i >= 20), {0: 1.0}) for i in range(100)]
                                   + [(i, 0, {}) for i in range(100, 300)])
+    index.calibrate(np.array([index.judge("zzgrk" if i < 100 else "other", i)[0] for i in range(300)]),
+                    np.array([int(20 <= i < 100) for i in range(300)]))
     assert index.score("zzgrk")[0] == pytest.approx(0.8)
     assert index.score("other")[0] == 0
 
 
+def test_copies_of_examples_equal_brute_force():
+    rng = random.Random(16)
+    texts = [words(rng, rng.randint(0, 60)) for _ in range(150)]
+    for i in range(150):
+        kept = texts[i].split()
+        for _ in range(rng.randint(0, 12)):
+            kept and kept.pop(rng.randrange(len(kept)))
+        texts.append(" ".join(kept))
+    bags = [Counter(toxicity.words_of(t)) for t in texts]
+    seen = Counter(w for b in bags[:200] for w in b)
+    vocabulary = Vocabulary(list(seen), np.array(list(seen.values())), 200)
+    vectors = [vocabulary.vector(b) for b in bags[:200]]
+    index = CopyIndex(vocabulary, *(np.concatenate(x) for x in zip(*vectors, strict=True)),
+                      np.array([len(t) for t, _ in vectors]))
+    weigh = lambda b: {w: (1 + math.log(n)) * math.log(1 + 200 / seen.get(w, 1)) for w, n in b.items()}
+    length = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    some = 0
+    for bag in bags:
+        v, found = weigh(bag), dict(zip(*(x.tolist() for x in index.copies(bag)), strict=True))
+        want = {}
+        for i, other in enumerate(map(weigh, bags[:200])):
+            if v and other:
+                want[i] = sum(x * other.get(w, 0) for w, x in v.items()) / length(v) / length(other)
+        want = {i: x for i, x in want.items() if x >= NEAR}
+        assert found == pytest.approx(want, abs=1e-5)
+        some += len(want) > 1
+    assert some > 50
+
+
+def test_toxicity_knows_copies_of_examples_without_marking_words(spark):
+    """Random words, in which nothing but the labels tells toxic texts from others."""
+    rng = random.Random(17)
+    rows = [(i, words(rng, 80), int(i % 4 == 0)) for i in range(200)]
+    rows += [(1000 + i, text + " more", toxic) for i, text, toxic in rows]
+    rows += [(2000 + i, text, None) for i, text, _ in rows[:200]]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = toxicity.learn_toxicity(df, df.select("doc_id", "toxic"))
+    got = {r["doc_id"]: r for r in toxicity.score_toxicity(df, index).collect()}
+    assert all((got[2000 + i]["score"] >= toxicity.THRESHOLD) == (t == 1) for i, _, t in rows[:200])
+    assert all(set(got[2000 + i]["evidence"][:2]) == {i, 1000 + i} for i in range(200))
+
+
 def test_toxicity_on_held_out_rows(spark):
     """Two invented words mark the toxic rows; no real insult is needed."""
     rng = random.Random(7)
