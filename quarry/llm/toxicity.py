@@ -12,7 +12,8 @@ scored by the others.
 
 A word marks toxic examples only if its likelihood ratio makes chance an unlikely reason, since such
 a word would find just the examples it was chosen for. The more words there are, the higher a ratio
-chance reaches, so the limit rises with their number.
+chance reaches, so the limit rises with their number. It must also make toxic texts much likelier:
+among many examples, common words with next to no bearing on tone pass the ratio too.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from quarry.session import stage_table
 EXAMPLES = 40_000
 #: Words that mark toxic examples, at most.
 TERMS = 5_000
+#: How many times likelier a marking word makes a toxic text, at least.
+LIFT = 1.5
 NEIGHBOURS = 15
 #: Weight of the overall toxic share beside the votes.
 PRIOR = 0.2
@@ -87,7 +90,9 @@ def marking_words(total: Mapping[str, int], counts: DataFrame) -> dict[bytes, fl
     ratio = 2 * (part(a, share) + part(b, 1 - share))
     # Of so many words, chance lifts about one above this ratio.
     least = 2 * float(np.log(max(counts.count(), 2)))
-    rows = (counts.where((a > F.col("n") * share) & (ratio >= least))
+    # Where most examples are toxic, no share can reach the lift; half of the way to 1 will do.
+    high = min(LIFT * share, (1 + share) / 2)
+    rows = (counts.where((a >= F.col("n") * high) & (ratio >= least))
             .orderBy(ratio.desc(), "word").limit(TERMS).collect())
     return {r["word"].encode(): float(np.log(1 + total["n"] / r["n"])) for r in rows}
 
