@@ -164,12 +164,24 @@ def clustering_coefficients(g: Graph) -> DataFrame:
 
 # -- connectivity -----------------------------------------------------------------------------
 
+def join_minima(edges: DataFrame, minima: DataFrame) -> DataFrame:
+    """``edges`` with the row of ``minima`` for their vertex ``a``.
+
+    Spark splits a hot key only between inputs that it shuffles for the join, and minima
+    aggregated by ``a`` already lie by that key. With the key's hash as a second key they are
+    shuffled once more, one row per vertex, and a hub's edges spread over many tasks.
+    """
+    by_hash = F.hash("a")
+    return (edges.withColumn("a_hash", by_hash).join(minima.withColumn("a_hash", by_hash), ["a", "a_hash"])
+            .drop("a_hash"))
+
+
 def connected_components(g: Graph, max_iter: int = 200) -> DataFrame:
     """Component per vertex, ignoring direction; the component is named by its smallest id.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component
     into a star around its minimum vertex in O(log n) rounds. Neighbour minima are partial
-    aggregates, so a high-degree vertex never gathers its neighbour list in one task.
+    aggregates and their joins can be split, so no task gathers a high-degree vertex's neighbours.
     """
     edges = _simple_pairs(g).select(F.col("v").alias("a"), F.col("u").alias("b"))  # a > b
     edges = materialize(edges)
@@ -179,12 +191,12 @@ def connected_components(g: Graph, max_iter: int = 200) -> DataFrame:
         # large star: each vertex links its larger neighbours to its smallest neighbour (or self)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = (both.where(F.col("b") > F.col("a")).join(m, "a")
+        large = (join_minima(both.where(F.col("b") > F.col("a")), m)
                  .select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .where(F.col("a") != F.col("b")).distinct())
         # small star: each vertex links itself and its smaller neighbours to the smallest of them
         m2 = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(m2, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = (join_minima(large, m2).select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(m2.select("a", F.col("m").alias("b")))
                  .where(F.col("a") != F.col("b")).distinct())
         edges = state.step(small, i)

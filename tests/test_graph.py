@@ -26,6 +26,7 @@ from quarry.operators.graph import (
     to_undirected,
     triangle_counts,
 )
+from quarry.operators.graph.algorithms import join_minima
 from quarry.plans import bikes, flights
 
 
@@ -97,6 +98,27 @@ def test_connected_components_match_union_find(spark, seed):
     assert got == py_components(ids, edges)
 
 
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    hub = spark.range(0, 40000, 1, 8).select(
+        F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("a"), (F.col("id") + 1).alias("b"))
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.shuffle.partitions": "16",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k"}
+    before = {k: spark.conf.get(k, None) for k in low}
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        joined = join_minima(hub, hub.groupBy("a").agg(F.min("b").alias("m")))
+        rows = joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert len(rows) == 40000
+    assert {r["m"] for r in rows if r["a"] == 0} == {1}
+    assert "skew=true" in plan
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_strong_components_match_reachability(spark, seed):
     ids, edges = random_graph(seed, m=30)
