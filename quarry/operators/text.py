@@ -83,9 +83,14 @@ def stand_in_vectors(counts: DataFrame, embeddings: DataFrame, vec_col: str = "e
                      id_col: str = "vec_id") -> DataFrame:
     """Pair tokens (ordered by count descending, then token) with embedding rows (ordered by
     id): the n-th token gets the n-th embedding, as doubles. Unpaired tokens, and tokens paired
-    with a missing embedding, get none."""
+    with a missing embedding, get none. Ids are ranked alone first: only as many embeddings as
+    there are tokens are read in full."""
+    by_id = [F.col(id_col).asc()]
     t = global_rank(counts, [F.col("count").desc(), F.col("token").asc()], "__r")
-    e = global_rank(embeddings.select(id_col, vec_col), [F.col(id_col).asc()], "__r")
+    last = global_rank(embeddings.select(id_col), by_id, "__r").where(F.col("__r") == t.count()).first()
+    if last is not None:
+        embeddings = embeddings.where(F.coalesce(F.col(id_col) <= last[id_col], F.lit(True)))
+    e = global_rank(embeddings.select(id_col, vec_col), by_id, "__r")
     return (t.join(e, "__r").where(F.col(vec_col).isNotNull())
             .select(F.col("token").alias("word"),
                     F.transform(vec_col, lambda x: x.cast("double")).alias("vector")))

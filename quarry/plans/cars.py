@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import ml
 from quarry.operators.relational import describe_columns, missing_profile
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stage_table
 from quarry.sources.catalog import load_table
 
 FEATURES = ["cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year",
@@ -65,7 +65,7 @@ def modelling_rows(spark: SparkSession, data_dir: str, test_fraction: float = 0.
     imputed = ml.impute_mean(split, ["horsepower"], fit_on=train)
     imputed = imputed.withColumn("horsepower", F.col("horsepower_imputed")).drop("horsepower_imputed")
     rows = ml.assemble_features(imputed, FEATURES, label="mpg").withColumn("label", F.col("mpg"))
-    rows = rows.select("car_id", "split", "mpg", "label", "features").cache()
+    rows = stage_table(rows.select("car_id", "split", "mpg", "label", "features"), "car-features")
     return rows.where(F.col("split") == "train"), rows
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.columns import tokens
 from quarry.operators import text
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stage_table
 from quarry.sources.catalog import load_table
 
 DEFAULT_PHRASES = ("data", "more", "the")
@@ -63,15 +63,15 @@ def word_vector_training(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stand_in_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus tokens paired with the embeddings table by rank."""
+    """Corpus tokens paired with the embeddings table by rank, written once for several reads."""
     counts = text.token_counts(line_tokens(spark, data_dir))
-    return text.stand_in_vectors(counts, load_table(spark, data_dir, "embeddings"))
+    return stage_table(text.stand_in_vectors(counts, load_table(spark, data_dir, "embeddings")), "word-vectors")
 
 
 def nearest_words(spark: SparkSession, data_dir: str, queries: Sequence[str] = DEFAULT_QUERIES,
                   k: int = 40) -> DataFrame:
     """For each query word with a vector, its ``k`` most similar other words."""
-    vecs = stand_in_vectors(spark, data_dir).cache()
+    vecs = stand_in_vectors(spark, data_dir)
     targets = text.lookup_vectors(vecs, queries)
     return text.top_similar(vecs, targets, k, exclude={q: [q] for q in targets})
 
@@ -89,7 +89,7 @@ def similar_tokens(spark: SparkSession, data_dir: str, query: str = "data",
 def word_analogy(spark: SparkSession, data_dir: str, a: str = "data", b: str = "the",
                  c: str = "more", k: int = 5) -> DataFrame:
     """The ``k`` lower-case alphabetic words nearest to vec(a) - vec(b) + vec(c)."""
-    vecs = stand_in_vectors(spark, data_dir).cache()
+    vecs = stand_in_vectors(spark, data_dir)
     found = text.lookup_vectors(vecs, [a, b, c])
     if not all(w in found for w in (a, b, c)):
         return spark.createDataFrame([], "word string, similarity double, rank int")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import ml
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stage_table
 from quarry.sources.catalog import load_table
 
 FORMULA = "lab ~ color + value1 + value2"
@@ -30,7 +30,8 @@ def lab_formula_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier predictions for every sample with a color, tagged train or test."""
-    rows = ml.train_test_split(_features(spark, data_dir), "sample_id", TEST_FRACTION, SEED).cache()
+    rows = stage_table(ml.train_test_split(_features(spark, data_dir), "sample_id", TEST_FRACTION, SEED),
+                       "lab-features")
     scored, _ = ml.logistic_classify(rows.where(F.col("split") == "train"), rows)
     return scored.select("sample_id", "split", "label", "probability", "prediction")
 
@@ -49,7 +50,7 @@ def lab_classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
 def lab_roc_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """ROC curve with its area on test rows; the precision-recall curve is written beside it."""
     out_dir = out_dir or scratch_path(spark, "lab_roc_curve")
-    test = lab_predictions(spark, data_dir).where(F.col("split") == "test").cache()
+    test = stage_table(lab_predictions(spark, data_dir).where(F.col("split") == "test"), "lab-predictions")
     ml.pr_curve(test).write.mode("overwrite").parquet(f"{out_dir}/pr_curve")
     return ml.roc_curve(test)
 
