@@ -23,6 +23,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,6 +153,15 @@ class ExampleIndex:
             edges = np.searchsorted(docs, np.arange(self.blocks + 1) * BLOCK)
             self.postings[term] = docs % BLOCK, weights, bounds, edges
         self.votes = self.rates = np.array([0.0, 1.0])
+        self._sent: tuple[str, Broadcast] | None = None
+
+    def send(self, context: SparkContext) -> Broadcast:
+        """The index as the executors have it, sent once per application. It gives shares of votes;
+        what ``calibrate`` learns later is not in it."""
+        if self._sent is None or self._sent[0] != context.applicationId:
+            self._sent = None
+            self._sent = context.applicationId, context.broadcast(self)
+        return self._sent[1]
 
     def calibrate(self, votes: np.ndarray, toxic: np.ndarray) -> None:
         """Learn what share of votes means what chance, from texts with known labels."""
@@ -227,13 +237,13 @@ def _example_vectors(examples: DataFrame, idf: dict[bytes, float], words: Vocabu
 
     found = map_batches(examples, run, "doc_id long, toxic int, marks array<int>, "
                         "mark_weights array<double>, terms array<int>, weights array<float>").toArrow()
-    shared.unpersist()
+    shared.destroy()
     return found
 
 
 def _left_out_votes(examples: DataFrame, index: ExampleIndex) -> tuple[np.ndarray, np.ndarray]:
     """Each example's share of votes from the others, and its label."""
-    shared = examples.sparkSession.sparkContext.broadcast(index)
+    shared = index.send(examples.sparkSession.sparkContext)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,7 +255,6 @@ def _left_out_votes(examples: DataFrame, index: ExampleIndex) -> tuple[np.ndarra
                     [pa.array(votes, pa.float64()), part.column("toxic")], ["votes", "toxic"])
 
     found = map_batches(examples, run, "votes double, toxic int").toArrow()
-    shared.unpersist()
     return found["votes"].to_numpy(), found["toxic"].to_numpy()
 
 
@@ -285,14 +294,15 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     A null or empty text, like any without a marking word that copies no example, gets the toxic
     share of such examples and no evidence. Without examples every score is 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared, votes, rates = index.send(docs.sparkSession.sparkContext), index.votes, index.rates
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                found = [shared.value.score(t) for t in part.column("text").to_pylist()]
+                found = [shared.value.judge(t) for t in part.column("text").to_pylist()]
+                scores = np.interp([share for share, _ in found], votes, rates)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array([s for s, _ in found], pa.float64()),
+                    [part.column("doc_id"), pa.array(scores, pa.float64()),
                      pa.array([e for _, e in found], pa.list_(pa.int64()))],
                     ["doc_id", "score", "evidence"])
 
