@@ -20,26 +20,25 @@ NEAR = 0.8
 LEVEL = 1.25
 
 
-def _hashes(words: Collection[bytes]) -> np.ndarray:
+def hashes(words: Collection[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 class Vocabulary:
     """Every word of the examples, numbered from the rarest on."""
 
-    def __init__(self, words: Collection[bytes], seen: np.ndarray, examples: int):
-        """``seen``: in how many of the ``examples`` each word is."""
-        hashes = _hashes(words)
-        rarest = np.lexsort((hashes, seen))
-        term = np.empty(len(hashes), np.int32)
-        term[rarest] = np.arange(len(hashes))
-        order = np.argsort(hashes)
+    def __init__(self, words: np.ndarray, seen: np.ndarray, examples: int):
+        """``words``: the hash of each; ``seen``: in how many of the ``examples`` it is."""
+        rarest = np.lexsort((words, seen))
+        term = np.empty(len(words), np.int32)
+        term[rarest] = np.arange(len(words))
+        order = np.argsort(words)
         # The last entry stands for words that no example has.
-        self.hashes = np.r_[hashes[order], np.uint64(0)]
+        self.hashes = np.r_[words[order], np.uint64(0)]
         self.terms = np.r_[term[order], np.int32(-1)]
         self.idf = np.log(1 + examples / np.r_[seen[rarest], 1]).astype(np.float32)
         levels = LEVEL ** np.arange(np.log(max(examples, 1)) / np.log(LEVEL) + 1)
-        self.cuts = np.unique(np.r_[0, np.searchsorted(seen[rarest], levels, "right"), len(hashes)])
+        self.cuts = np.unique(np.r_[0, np.searchsorted(seen[rarest], levels, "right"), len(words)])
 
     def __len__(self) -> int:
         return len(self.idf) - 1
@@ -47,9 +46,9 @@ class Vocabulary:
     def vector(self, counts: Mapping[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and weights of a text's words, from the rarest on, as a vector of length 1.
         Words that no example has come first, as -1."""
-        hashes = _hashes(counts)
-        at = np.searchsorted(self.hashes[:-1], hashes)
-        terms = np.where(self.hashes[at] == hashes, self.terms[at], np.int32(-1))
+        words = hashes(counts)
+        at = np.searchsorted(self.hashes[:-1], words)
+        terms = np.where(self.hashes[at] == words, self.terms[at], np.int32(-1))
         order = np.argsort(terms)
         terms = terms[order]
         often = np.fromiter(counts.values(), np.float32, len(counts))[order]

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import map_batches
 from quarry.llm.chunks import text_slices
 from quarry.llm.columns import in_training_part, read_documents
-from quarry.llm.example_copies import CopyIndex, Vocabulary
+from quarry.llm.example_copies import CopyIndex, Vocabulary, hashes
 from quarry.session import stage_table
 
 #: Labelled rows the classifier is fitted on at most, those with the smallest hash of the id.
@@ -241,6 +241,30 @@ def _example_vectors(examples: DataFrame, idf: dict[bytes, float], words: Vocabu
     return found
 
 
+def _vocabulary(counts: DataFrame, examples: int) -> Vocabulary:
+    """The words of ``counts``; the executors hash them, so only numbers reach the driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").cast(pa.binary()).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes(words).view(np.int64)), batch.column("n")], ["hash", "n"])
+
+    found = map_batches(counts.select("word", "n"), run, "hash long, n long").toArrow()
+    return Vocabulary(found["hash"].to_numpy().view(np.uint64), found["n"].to_numpy(), examples)
+
+
+def _index_examples(examples: DataFrame, idf: dict[bytes, float], words: Vocabulary) -> ExampleIndex:
+    found = _example_vectors(examples, idf, words)
+    marked = [dict(zip(*x, strict=True)) for x in
+              zip(found["marks"].to_pylist(), found["mark_weights"].to_pylist(), strict=True)]
+    labelled = list(zip(found["doc_id"].to_pylist(), found["toxic"].to_pylist(), marked, strict=True))
+    terms, weights = found["terms"].combine_chunks(), found["weights"].combine_chunks()
+    del found  # The vectors are large; one copy of them is enough.
+    return ExampleIndex(idf, labelled, CopyIndex(
+        words, terms.flatten().to_numpy(), weights.flatten().to_numpy(),
+        terms.value_lengths().to_numpy().astype("int64")))
+
+
 def _left_out_votes(examples: DataFrame, index: ExampleIndex) -> tuple[np.ndarray, np.ndarray]:
     """Each example's share of votes from the others, and its label."""
     shared = index.send(examples.sparkSession.sparkContext)
@@ -274,16 +298,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, limit: int = EXAMPLES) ->
     total = examples.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     counts = stage_table(_count_words(examples), "word-counts")
     idf = marking_words(total, counts)
-    words = counts.select(F.col("word").cast("binary").alias("word"), "n").toArrow()
-    vocabulary = Vocabulary(words["word"].to_pylist(), words["n"].to_numpy(), total["n"])
-    found = _example_vectors(examples, idf, vocabulary)
-    marked = [dict(zip(*x, strict=True)) for x in
-              zip(found["marks"].to_pylist(), found["mark_weights"].to_pylist(), strict=True)]
-    terms, weights = (found[c].combine_chunks() for c in ("terms", "weights"))
-    index = ExampleIndex(
-        idf, list(zip(found["doc_id"].to_pylist(), found["toxic"].to_pylist(), marked, strict=True)),
-        CopyIndex(vocabulary, terms.flatten().to_numpy(), weights.flatten().to_numpy(),
-                  terms.value_lengths().to_numpy().astype("int64")))
+    index = _index_examples(examples, idf, _vocabulary(counts, total["n"]))
     index.calibrate(*_left_out_votes(examples, index))
     return index
 

@@ -30,7 +30,7 @@ from quarry.llm import (
     vector_search,
 )
 from quarry.llm.columns import tokenizer_path
-from quarry.llm.example_copies import NEAR, CopyIndex, Vocabulary
+from quarry.llm.example_copies import NEAR, CopyIndex, Vocabulary, hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -382,7 +382,7 @@ def test_copies_of_examples_equal_brute_force():
         texts.append(" ".join(kept))
     bags = [Counter(toxicity.words_of(t)) for t in texts]
     seen = Counter(w for b in bags[:200] for w in b)
-    vocabulary = Vocabulary(list(seen), np.array(list(seen.values())), 200)
+    vocabulary = Vocabulary(hashes(seen), np.array(list(seen.values())), 200)
     vectors = [vocabulary.vector(b) for b in bags[:200]]
     index = CopyIndex(vocabulary, *(np.concatenate(x) for x in zip(*vectors, strict=True)),
                       np.array([len(t) for t, _ in vectors]))
