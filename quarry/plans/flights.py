@@ -408,14 +408,23 @@ def load_store_vertices(spark: SparkSession, data_dir: str, store_dir: str) -> N
     write_snapshot(new if cur is None else merge_rows(cur, new, ["id"]), f"{store_dir}/vertices", "MERGE")
 
 
+def edges_between(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The edges whose two ends are among ``vertices``.
+
+    Stored ids take little room on disk and many times as much in memory. Spark would judge by the
+    files and send all of them to every task, so both joins are told to sort instead.
+    """
+    for end in ("src", "dst"):
+        edges = edges.join(vertices.select(F.col("id").alias(end)).hint("merge"), end, "left_semi")
+    return edges
+
+
 def load_store_edges(spark: SparkSession, data_dir: str, store_dir: str) -> None:
     """Upsert the flight graph's edges whose two ends are in the store, after its vertices."""
     vs = read_latest_or_none(spark, f"{store_dir}/vertices")
     if vs is None:
         raise ValueError(f"load the vertices into {store_dir} first")
-    new = (flight_edges(spark, data_dir)
-           .join(vs.select(F.col("id").alias("src")), "src", "left_semi")
-           .join(vs.select(F.col("id").alias("dst")), "dst", "left_semi"))
+    new = edges_between(flight_edges(spark, data_dir), vs)
     cur = read_latest_or_none(spark, f"{store_dir}/edges")
     write_snapshot(new if cur is None else merge_rows(cur, new, ["src", "dst", "label"]), f"{store_dir}/edges", "MERGE")
 

@@ -34,6 +34,15 @@ def test_accuracy_matches_predictions(spark, sf_small):
         assert abs(a["error_rate"] - (len(rows) - right) / len(rows)) < 1e-12
 
 
+def test_stored_ids_are_not_sent_to_every_task(spark, tmp_path):
+    spark.range(1000).select(F.format_string("v%04d", "id").alias("id")).write.parquet(f"{tmp_path}/ids")
+    edges = spark.createDataFrame([("v0001", "v0002"), ("v0001", "gone"), ("gone", "v0002")], "src string, dst string")
+    kept = flights.edges_between(edges, spark.read.parquet(f"{tmp_path}/ids"))
+    assert [(r["src"], r["dst"]) for r in kept.collect()] == [("v0001", "v0002")]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in plan
+
+
 def test_graph_store_load_is_idempotent(spark, sf_small):
     store = scratch_path(spark, "store")
     first = sorted(tuple(r) for r in flights.flight_graph_store_load(spark, sf_small, store).collect())
