@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from quarry.operators.graph.iterate import NoConvergence, RoundState, materialize, truncate
+from quarry.operators.graph.iterate import NoConvergence, materialize, truncate
 from quarry.operators.graph.model import Graph
 from quarry.session import stage_table
 
@@ -176,43 +176,66 @@ def join_minima(edges: DataFrame, minima: DataFrame) -> DataFrame:
             .drop("a_hash"))
 
 
+def contract(edges: DataFrame, max_iter: int) -> list[DataFrame]:
+    """Shrink a graph of 64-bit ids to nothing; each round's table tells for every vertex ``a`` that
+    still has edges the vertex ``m`` it became part of.
+
+    In a round every vertex joins the smallest of itself and its neighbours, and edges within one
+    of the new vertices go. New ids are hashes of the old ones, which for single 64-bit numbers are
+    one-to-one: each round sees another random order, so a share of the vertices goes in each, and
+    all rounds together cost little more than the first.
+    """
+    rounds = []
+    while not edges.isEmpty():
+        if len(rounds) == max_iter:
+            raise NoConvergence(f"connected components did not converge in {max_iter} rounds")
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        joined = stage_table(both.groupBy("a").agg(F.min("b").alias("m"))
+                             .select("a", F.xxhash64(F.least("a", "m")).alias("m")), "contracted")
+        rounds.append(joined)
+        half = join_minima(edges, joined).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        whole = join_minima(half, joined).where(F.col("b") != F.col("m"))
+        edges = stage_table(whole.select(F.least("b", "m").alias("a"), F.greatest("b", "m").alias("b"))
+                            .distinct(), "contracted-edges")
+    return rounds
+
+
+def number_ids(ids: DataFrame) -> tuple[DataFrame, int]:
+    """Distinct ids with a 64-bit hash ``a`` of their ``id`` that no two share, and its seed."""
+    for seed in range(100):
+        numbered = stage_table(ids.withColumn("a", F.xxhash64("id", F.lit(seed))), "numbered-ids")
+        if numbered.groupBy("a").count().where("count > 1").isEmpty():
+            return numbered, seed
+    raise ValueError("ids are not distinct")
+
+
 def connected_components(g: Graph, max_iter: int = 200) -> DataFrame:
     """Component per vertex, ignoring direction; the component is named by its smallest id.
 
-    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component
-    into a star around its minimum vertex in O(log n) rounds. Neighbour minima are partial
-    aggregates and their joins can be split, so no task gathers a high-degree vertex's neighbours.
+    The graph is contracted round by round on short numbers instead of ids (see ``contract``);
+    going back through the rounds gives every vertex the one that its component ended as.
+    Neighbour minima are partial aggregates and their joins can be split, so no task gathers a
+    high-degree vertex's neighbours.
     """
-    edges = _simple_pairs(g).select(F.col("v").alias("a"), F.col("u").alias("b"))  # a > b
-    edges = materialize(edges)
-    last = None
-    state = RoundState(every=1)
-    for i in range(1, max_iter + 1):
-        # large star: each vertex links its larger neighbours to its smallest neighbour (or self)
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = (join_minima(both.where(F.col("b") > F.col("a")), m)
-                 .select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .where(F.col("a") != F.col("b")).distinct())
-        # small star: each vertex links itself and its smaller neighbours to the smallest of them
-        m2 = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (join_minima(large, m2).select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .unionByName(m2.select("a", F.col("m").alias("b")))
-                 .where(F.col("a") != F.col("b")).distinct())
-        edges = state.step(small, i)
-        sig = edges.agg(F.count(F.lit(1)).alias("n"),
-                        F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
-        signature = (sig["n"], sig["h"])
-        if signature == last:
-            break
-        last = signature
-    else:
-        raise NoConvergence(f"connected components did not converge in {max_iter} rounds")
-    edges = materialize(edges)
-    state.release()
-    center = edges.groupBy("a").agg(F.min("b").alias("c"))
-    return (_ids(g).join(center, F.col("id") == F.col("a"), "left")
-            .select("id", F.coalesce(F.least("c", "id"), F.col("id")).alias("component")))
+    edges = stage_table(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst"), "edges")
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"), F.lit(False).alias("listed"))
+    ids, seed = number_ids(g.vertices.select("id", F.lit(True).alias("listed")).unionByName(ends)
+                           .groupBy("id").agg(F.max("listed").alias("listed")))
+    kind = ids.schema["id"].dataType
+    src, dst = (F.xxhash64(F.col(end).cast(kind), F.lit(seed)) for end in ("src", "dst"))
+    rounds = contract(edges.select(src.alias("a"), dst.alias("b")), max_iter)
+    if not rounds:
+        return ids.where("listed").select("id", F.col("id").alias("component"))
+    root = rounds.pop()
+    while rounds:
+        last = root.select(F.col("a").alias("m"), F.col("m").alias("root"))
+        root = rounds.pop().join(last, "m", "left").select("a", F.coalesce("root", "m").alias("m"))
+    # Vertices without edges are components of their own.
+    linked = stage_table(ids.join(root, "a", "left").select("id", "listed", F.col("m").alias("a")), "members")
+    members = linked.where(F.col("a").isNotNull())
+    named = join_minima(members, members.groupBy("a").agg(F.min("id").alias("component")))
+    alone = linked.where(F.col("a").isNull()).withColumn("component", F.col("id"))
+    return named.unionByName(alone).where("listed").select("id", "component")
 
 
 def strongly_connected_components(g: Graph, max_iter: int = 1000) -> DataFrame:

@@ -4,8 +4,7 @@ Each round of an iterative algorithm adds joins to the plan. Without truncation
 the recomputation a lost executor triggers) grows with every round, so the state is
 checkpointed to the shared checkpoint folder every few rounds: a reliable checkpoint survives
 executor loss, unlike a local one. The state is persisted before it is checkpointed, so the
-checkpoint job reads cached blocks instead of recomputing the round, and rounds in between
-stay cached so each round's plan starts from the previous state. Convergence is tested with a
+checkpoint job reads cached blocks instead of recomputing the round. Convergence is tested with a
 single aggregate action per round.
 """
 
@@ -30,32 +29,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-class RoundState:
-    """Holds the state of an iterative loop: every round is cached, every ``every``-th round is
-    also checkpointed. A cache is released once no later state depends on it: after a
-    checkpoint all of them, otherwise all but the previous round's, which the new (not yet
-    computed) round still reads."""
-
-    def __init__(self, every: int = 3):
-        self.every = every
-        self._held: list[DataFrame] = []
-
-    def step(self, df: DataFrame, round_no: int) -> DataFrame:
-        if round_no % self.every == 0:
-            out = materialize(df)
-            self.release()
-            return out
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        while len(self._held) > 1:
-            self._held.pop(0).unpersist()
-        self._held.append(out)
-        return out
-
-    def release(self) -> None:
-        while self._held:
-            self._held.pop(0).unpersist()
-
-
 def truncate(df: DataFrame, round_no: int, every: int = 3) -> DataFrame:
     """Checkpoint ``df`` every ``every`` rounds (no caching of the rounds in between)."""
     if round_no % every == 0:

@@ -293,8 +293,12 @@ def booking_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of the graph of tickets and the flights they board."""
     tickets = _t(spark, data_dir, "tickets").select(_vid("ticket", F.col("ticket_no")).alias("id"))
     flights = _t(spark, data_dir, "flights").select(_vid("flight", F.col("flight_id")).alias("id"))
-    edges = boarded(spark, data_dir).select(_vid("ticket", F.col("ticket_no")).alias("src"),
-                                            _vid("flight", F.col("flight_id")).alias("dst"))
+    # Copies of a pass link nothing new, so they may stay.
+    passes = (_t(spark, data_dir, "boarding_passes").select("ticket_no", "flight_id")
+              .join(_t(spark, data_dir, "tickets").select("ticket_no"), "ticket_no", "left_semi")
+              .join(_t(spark, data_dir, "flights").select("flight_id"), "flight_id", "left_semi"))
+    edges = passes.select(_vid("ticket", F.col("ticket_no")).alias("src"),
+                          _vid("flight", F.col("flight_id")).alias("dst"))
     return connected_components(Graph(tickets.unionByName(flights), edges))
 
 

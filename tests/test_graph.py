@@ -26,7 +26,7 @@ from quarry.operators.graph import (
     to_undirected,
     triangle_counts,
 )
-from quarry.operators.graph.algorithms import join_minima
+from quarry.operators.graph.algorithms import contract, join_minima
 from quarry.plans import bikes, flights
 
 
@@ -98,6 +98,19 @@ def test_connected_components_match_union_find(spark, seed):
     assert got == py_components(ids, edges)
 
 
+def test_contraction_costs_little_more_than_its_first_round(spark):
+    path = spark.range(400).select("id", (F.col("id") + 1).alias("next"))
+    rounds = contract(path.select(F.xxhash64("id").alias("a"), F.xxhash64("next").alias("b")), 50)
+    sizes = [r.count() for r in rounds]
+    assert sizes[0] == 401 and sum(sizes) < 3 * 401
+
+
+def test_components_through_ends_that_are_no_vertices(spark):
+    g = make_graph(spark, ["b", "c", "d", None], [("b", "a"), ("a", "c"), ("d", "d"), ("d", None)])
+    got = {r["id"]: r["component"] for r in connected_components(g).collect()}
+    assert got == {"b": "a", "c": "a", "d": "d", None: None}
+
+
 def test_edges_of_a_hub_are_split_over_tasks(spark):
     hub = spark.range(0, 40000, 1, 8).select(
         F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("a"), (F.col("id") + 1).alias("b"))
